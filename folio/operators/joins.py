@@ -1,0 +1,26 @@
+"""Joins to small lookup sides, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_lookup(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to a lookup side that is usually small (a manifest, a query batch).
+
+    The lookup side is counted first; it is broadcast only when it holds at most
+    ``max_rows`` rows.  Beyond that the join is left to the planner, where
+    adaptive execution splits skewed partitions of a hot key.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
