@@ -114,39 +114,48 @@ def lexeme_positions(text: Column) -> Column:
     )
 
 
-def with_text_vector(df: DataFrame, text_col: str = "text", out_col: str = "text_vector") -> DataFrame:
-    """``df`` plus ``out_col``: distinct lexemes sorted by code point, each with ascending positions.
+def token_stream(df: DataFrame, text_col: str = "text", keep_empty: bool = False) -> DataFrame:
+    """The other columns of ``df`` plus ``pos`` and ``lexeme``, one row per non-stop token.
+
+    Tokens are exploded by a generator, so stop-word removal and the suffix
+    rewrites run as ordinary code-generated expressions once per token.  With
+    ``keep_empty`` a row without lexemes still yields one row with NULL
+    ``lexeme`` (and a stop word keeps its row with NULL ``lexeme``), so
+    per-row aggregates can give such rows an empty list.
+    """
+    keep = [c for c in df.columns if c != text_col]
+    exploded = df.select(*keep, F.posexplode_outer(tokens(F.col(text_col))).alias("_p", "_tok"))
+    tok = F.col("_tok")
+    lexeme = F.when(tok.isNotNull() & ~is_stop_word(tok), stem(tok))
+    out = exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), lexeme.alias("lexeme"))
+    return out if keep_empty else out.where(F.col("lexeme").isNotNull())
+
+
+def text_vectors(df: DataFrame, id_col: str = "id", text_col: str = "text", out_col: str = "lexemes", partitioned: bool = False) -> DataFrame:
+    """``(id, out_col)``: each row's distinct lexemes, sorted by code point, with ascending positions.
 
-    The (lexeme, position) pairs are sorted, so each lexeme's positions form one
-    run; the runs are cut where the lexeme changes.  Every array that a lambda
-    reads is first projected as its own column, so the lambda reads a bound value
-    instead of re-evaluating the sort per element: O(n log n) per row, no shuffle.
+    The rows are hash-partitioned on ``id`` once (unless ``partitioned`` says
+    the caller already did); the per-(id, lexeme) and per-id aggregates both
+    reuse that partitioning, so the text is shuffled once and the token stream
+    never.  Ids must be unique.
     """
-    ordered = df.select("*", F.array_sort(lexeme_positions(F.col(text_col))).alias("_tv_o"))
-    o = F.col("_tv_o")
-    m = F.size(o)
-    idx = F.sequence(F.lit(1), F.greatest(m, F.lit(1)))
-    starts = ordered.select(
-        "*",
-        F.filter(
-            idx,
-            lambda i: (i <= m)
-            & ((i == 1) | (F.element_at(o, i)["lexeme"] != F.element_at(o, F.greatest(i - 1, F.lit(1)))["lexeme"])),
-        ).alias("_tv_b"),
-    )
-    b = F.col("_tv_b")
-    grouped = F.transform(
-        b,
-        lambda start, j: F.struct(
-            F.element_at(o, start)["lexeme"].alias("lexeme"),
-            F.transform(
-                F.slice(o, start, F.coalesce(F.get(b, j + 1), m + 1) - start),
-                lambda x: x["pos"],
-            ).alias("positions"),
-        ),
-    )
-    out = F.when(F.size(b) == 0, F.expr(f"cast(array() as {LEXEME_TYPE})")).otherwise(grouped)
-    return starts.withColumn(out_col, out).drop("_tv_o", "_tv_b")
+    base = df.select(id_col, text_col)
+    if not partitioned:
+        base = base.repartition(id_col)
+    toks = token_stream(base, text_col, keep_empty=True)
+    per_lexeme = toks.groupBy(id_col, "lexeme").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
+    entry = F.when(F.col("lexeme").isNotNull(), F.struct("lexeme", "positions"))
+    per_row = per_lexeme.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias(out_col))
+    return per_row.select(id_col, F.col(out_col).cast(LEXEME_TYPE).alias(out_col))
+
+
+def with_text_vector(df: DataFrame, text_col: str = "text", out_col: str = "text_vector", id_col: str = "id") -> DataFrame:
+    """``df`` plus ``out_col``, the lexemes of ``text_col`` with their positions (ids unique)."""
+    base = df.repartition(id_col)
+    vectors = text_vectors(base, id_col, text_col, "_tv", partitioned=True)
+    joined = base.join(vectors, id_col, "left")
+    empty = F.expr(f"cast(array() as {LEXEME_TYPE})")
+    return joined.withColumn(out_col, F.coalesce(F.col("_tv"), empty)).drop("_tv")
 
 
 def lexemes(text: Column) -> Column:

@@ -91,4 +91,4 @@ def search_view(corpus: DataFrame) -> DataFrame:
 
 def text_vectors(corpus: DataFrame) -> DataFrame:
     """Each row's lexemes with their positions."""
-    return textfn.with_text_vector(corpus.select("id", "text"), "text", "lexemes").select("id", "lexemes")
+    return textfn.text_vectors(corpus, "id", "text", "lexemes")

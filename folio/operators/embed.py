@@ -3,9 +3,9 @@
 Two kinds of encoder plug in:
 
 * ``HashingEncoder``: signed feature hashing of the chunk's words
-  (Weinberger et al., 2009), L2-normalised, written entirely in Spark
-  expressions, so it runs in the JVM with no Python worker.  It measures word
-  overlap, not meaning.
+  (Weinberger et al., 2009), L2-normalised, one numpy matrix per Arrow
+  batch.  It measures word overlap, not meaning; a text without words gets
+  the zero vector.
 * ``PandasEncoder``: any Python model behind a factory, applied by an
   iterator Pandas UDF over Arrow batches; the factory runs once per Python
   worker and the model is reused for every batch.  A batch that fails is
@@ -29,25 +29,48 @@ _MODELS: dict[int, object] = {}
 
 
 class HashingEncoder:
-    """Signed hashing of lower-cased non-stop words into ``dim`` buckets."""
+    """Signed hashing of lower-cased non-stop words into ``dim`` buckets, L2-normalised.
+
+    Runs as an iterator Pandas UDF: each Arrow batch of chunk texts is
+    tokenised with the analyser's token pattern and accumulated into a numpy
+    matrix, so the per-word work is a dictionary lookup and an add.
+    """
 
     def __init__(self, dim: int = 32, seed: int = 42):
         self.dim = dim
         self.seed = seed
 
     def column(self, text: Column) -> Column:
-        dim = self.dim
-        words = F.filter(textfn.tokens(text), lambda t: ~textfn.is_stop_word(t))
-
-        def add(acc: Column, t: Column) -> Column:
-            bucket = F.pmod(F.xxhash64(t, F.lit(self.seed)), F.lit(dim))
-            sign = F.when(F.pmod(F.xxhash64(t, F.lit(self.seed + 1)), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-            return F.transform(acc, lambda x, i: x + F.when(i == bucket, sign).otherwise(F.lit(0.0)))
-
-        raw = F.aggregate(words, F.array_repeat(F.lit(0.0).cast("double"), dim), add)
-        norm = F.sqrt(F.aggregate(raw, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
-        unit = F.transform(raw, lambda x: (x / norm).cast("float"))
-        return F.when(norm > 0, unit).otherwise(vectors.zero_vector(dim))
+        dim, seed = self.dim, self.seed
+        stop = frozenset(textfn.STOP_WORDS)
+
+        @F.pandas_udf("array<float>")
+        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            import regex
+            import xxhash
+
+            token = regex.compile(r"[\p{L}\p{N}]+")
+            cache: dict[str, tuple[int, float]] = {}
+            for texts in batches:
+                out = np.zeros((len(texts), dim), dtype=np.float64)
+                for r, t in enumerate(texts):
+                    if t is None:
+                        continue
+                    for w in token.findall(t.lower()):
+                        if w in stop:
+                            continue
+                        hit = cache.get(w)
+                        if hit is None:
+                            h = xxhash.xxh64_intdigest(w.encode("utf-8"), seed)
+                            hit = (h % dim, 1.0 if (h >> 63) == 0 else -1.0)
+                            if len(cache) < 1_000_000:
+                                cache[w] = hit
+                        out[r, hit[0]] += hit[1]
+                norms = np.linalg.norm(out, axis=1, keepdims=True)
+                norms[norms == 0] = 1.0
+                yield pd.Series(list((out / norms).astype(np.float32)))
+
+        return encode(text)
 
 
 class PandasEncoder:

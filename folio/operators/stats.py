@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions import text as textfn
+from folio.operators.joins import join_lookup
 from folio.operators.ordering import global_row_number
 from folio.session import utc_day
 
@@ -119,16 +120,24 @@ def page_gap_report(corpus: DataFrame) -> DataFrame:
 
 
 def lexeme_postings(corpus: DataFrame) -> DataFrame:
-    """(id, lexeme, positions) for every lexeme of every row."""
-    vectors = textfn.with_text_vector(corpus.select("id", "text"), "text", "_tv")
-    return vectors.select("id", F.inline("_tv"))
+    """``(lexeme, id, positions, tf)`` for every lexeme of every row."""
+    toks = textfn.token_stream(corpus.select("id", "text"))
+    return toks.groupBy("lexeme", "id").agg(
+        F.array_sort(F.collect_list("pos")).alias("positions"), F.count(F.lit(1)).cast("int").alias("tf")
+    )
 
 
 def lexeme_frequency_top(corpus: DataFrame, k: int = 20) -> DataFrame:
-    """The k lexemes held by the most rows; ties by lexeme."""
-    post = lexeme_postings(corpus)
-    agg = post.groupBy("lexeme").agg(
-        F.count(F.lit(1)).alias("doc_count"), F.sum(F.size("positions")).cast("bigint").alias("occurrences")
+    """The k lexemes held by the most rows; ties by lexeme.
+
+    Token counts are first combined per (id, lexeme) inside each task (a row's
+    tokens never leave its task before that), then per lexeme, where partial
+    aggregation folds a very common lexeme before the shuffle.
+    """
+    toks = textfn.token_stream(corpus.select("id", "text"))
+    per_row = toks.groupBy("id", "lexeme").agg(F.count(F.lit(1)).alias("tf"))
+    agg = per_row.groupBy("lexeme").agg(
+        F.count(F.lit(1)).alias("doc_count"), F.sum("tf").cast("bigint").alias("occurrences")
     )
     return agg.orderBy(F.desc("doc_count"), F.asc("lexeme")).limit(int(k))
 
@@ -139,13 +148,15 @@ EXACT_BELOW = 1000
 def approx_distinct_lexemes(corpus: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated vocabulary size per source file (NULL file its own group).
 
-    A HyperLogLog sketch per file gives the estimate; files whose estimate is
-    small are counted exactly, so small vocabularies are never off.
+    A HyperLogLog sketch per file gives the estimate, combined inside each task
+    before the shuffle, so the token stream is never shuffled for it.  Only the
+    files whose estimate is small are counted exactly (a distinct over their
+    tokens), so small vocabularies are never off.
     """
-    words = corpus.select("source_file", F.explode(textfn.lexemes(F.col("text"))).alias("lexeme"))
+    words = textfn.token_stream(corpus.select("source_file", "text")).select("source_file", "lexeme")
     est = words.groupBy("source_file").agg(F.approx_count_distinct("lexeme", rsd).alias("est"))
     small = est.where(F.col("est") < EXACT_BELOW).select(F.col("source_file").alias("_sf"))
-    exact_words = words.join(small, words["source_file"].eqNullSafe(small["_sf"]), "left_semi")
+    exact_words = join_lookup(words, small, words["source_file"].eqNullSafe(small["_sf"]), "left_semi")
     exact = exact_words.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("exact"))
     joined = est.join(exact, est["source_file"].eqNullSafe(exact["source_file"]), "left")
     return joined.select(
