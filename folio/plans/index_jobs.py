@@ -204,6 +204,7 @@ def vector_similarity_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical vector pairs, using centroids learned from the corpus itself."""
     c = corpus(spark, data_dir)
     n = c.where(ivf.usable(F.col("embedding"), DIM)).count()
-    seeds = ivf.seed_centroids(c, max(ivf.advised_lists(n), 16), DIM)
+    # Fine lists keep each list's own pairs few; the list-pair table stays bounded by the cap.
+    seeds = ivf.seed_centroids(c, min(max(ivf.advised_lists(n), n // 64, 16), 1024), DIM)
     return similar_pairs(c, seeds, 0.98, DIM)
 
