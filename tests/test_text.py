@@ -48,7 +48,7 @@ CHUNK_CASES = [
 ]
 
 
-def reference_chunks(text: str, size=1000, overlap=100, lookback=200) -> list[str]:
+def loop_chunks(text: str, size=1000, overlap=100, lookback=200) -> list[str]:
     """A direct loop over the chunking rule, the brute-force check of the column expression."""
     if len(text) <= size:
         return [text]
@@ -71,7 +71,7 @@ def test_chunk_lengths(spark, n, stops, lengths):
     df = spark.createDataFrame([(_letters(n, stops),)], "t string")
     got = df.select(chunking.chunks(F.col("t")).alias("c")).head()["c"]
     assert [len(c) for c in got] == lengths
-    assert got == reference_chunks(_letters(n, stops))
+    assert got == loop_chunks(_letters(n, stops))
 
 
 def test_chunks_count_code_points(spark):
@@ -86,7 +86,7 @@ def test_chunks_match_loop_on_mixed_text(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["c"] for r in df.select("i", chunking.chunks(F.col("t")).alias("c")).collect()}
     for i, t in enumerate(texts):
-        assert got[i] == reference_chunks(t), i
+        assert got[i] == loop_chunks(t), i
 
 
 def test_chunk_size_guard():
