@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import id_files, piece_encoding
+from folio.llm import id_files, piece_encoding, repetition
 from folio.session import run_dir
 from folio.sources.tables import read_table
 
@@ -24,6 +24,18 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition figures and verdict of every document.
+
+    ``base_failed`` marks texts that are too short or repeat too many of their
+    words; ``kept`` also asks that no single repeat is too long.
+    """
+    return repetition.repetition_figures(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        repetition.too_short_or_repeated().alias("base_failed"), repetition.keeps_text().alias("kept"), "longest_repeat",
+    )
+
+
 def id_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id files, read them back and return place, length and checksum of each.
 

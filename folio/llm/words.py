@@ -41,6 +41,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings ``data[start[i]:end[i]]``."""
+    n = len(data)
+    sums = np.zeros(n + 1, dtype=U64)
+    np.cumsum(_BYTE_VALUES[data] * power_table(_BASE, n), out=sums[1:])
+    raw = (sums[end] - sums[start]) * power_table(_BASE_INVERSE, n + 1)[start]
+    return mix(raw + (end - start).astype(U64))
+
+
 @dataclass
 class Words:
     """Words of some texts, in order; word i is ``data[start[i]:end[i]]``."""
@@ -55,11 +64,7 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=U64)
-        np.cumsum(_BYTE_VALUES[self.data] * power_table(_BASE, n), out=sums[1:])
-        raw = (sums[self.end] - sums[self.start]) * power_table(_BASE_INVERSE, n + 1)[self.start]
-        return mix(raw + (self.end - self.start).astype(U64))
+        return span_hashes(self.data, self.start, self.end)
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
