@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import id_files, piece_encoding, repetition
+from folio.llm import id_files, license_scan, ordinal_quality, piece_encoding, repetition
 from folio.session import run_dir
 from folio.sources.tables import read_table
 
@@ -24,6 +24,26 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each license notice in a document, with its span and matched share."""
+    return license_scan.find_notices(read_table(spark, data_dir, "documents"))
+
+
+def graded_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is selected.
+
+    The labels give the grades: 0 toxic, 1 poor, 2 good. The model is fitted on
+    at most ``ordinal_quality.MAX_TRAINING_ROWS`` of them.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade")
+    )
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinal_quality.MAX_TRAINING_ROWS)
+    model = ordinal_quality.fit(documents.join(F.broadcast(sample), "doc_id"))
+    return ordinal_quality.grade_texts(documents, model).withColumn("selected", ordinal_quality.selected())
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition figures and verdict of every document.
 
