@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import id_files, license_scan, ordinal_quality, piece_encoding, repetition
+from folio.llm import id_files, license_scan, near_duplicates, ordinal_quality, piece_encoding, repetition
 from folio.session import run_dir
 from folio.sources.tables import read_table
 
@@ -44,6 +44,11 @@ def graded_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordinal_quality.grade_texts(documents, model).withColumn("selected", ordinal_quality.selected())
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition figures and verdict of every document.
 
