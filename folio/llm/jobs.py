@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import id_files, license_scan, near_duplicates, ordinal_quality, piece_encoding, repetition
+from folio.llm import (
+    id_files,
+    license_scan,
+    near_duplicates,
+    ordinal_quality,
+    piece_encoding,
+    repetition,
+    substring_dedup,
+)
 from folio.session import run_dir
 from folio.sources.tables import read_table
 
@@ -44,6 +52,13 @@ def graded_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordinal_quality.grade_texts(documents, model).withColumn("selected", ordinal_quality.selected())
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many lie in passages found earlier, and the SHA-256 of the others."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.suffixes import suffix_order
 from folio.llm.words import U64, power_table, span_hashes, split_words, text_pieces
 
 REPEAT_WORDS = 5
@@ -28,30 +29,6 @@ _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, dtype=np.uint8))
 _COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat")
 
 
-def suffix_order(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes of each text in sorted order, text by text (prefix doubling)."""
-    count = np.diff(first)
-    text_end = np.repeat(first[1:], count)
-    key = np.repeat(np.arange(len(count)), count) << 32 | np.unique(values, return_inverse=True)[1]
-    order = np.argsort(key, kind="stable")
-    slots, rank, size = np.arange(len(values)), np.zeros(len(values), dtype=np.int64), 1
-    at, key = order, key[order]
-    while True:
-        new = np.diff(key, prepend=-1) != 0
-        rank[at] = slots[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
-        tied = ~(new & np.append(new[1:], True))
-        slots, at = slots[tied], at[tied]
-        if not len(at):
-            return order
-        after = at + size
-        second = np.where(after < text_end[at], rank[np.minimum(after, len(rank) - 1)] + 1, 0)
-        key = rank[at] << 32 | second
-        within = np.argsort(key, kind="stable")
-        at, key = at[within], key[within]
-        order[slots] = at
-        size *= 2
-
-
 def common_prefixes(values: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     """Number of equal words from positions ``a`` and ``b`` on, up to ``most``."""
     sums = np.zeros(len(values) + 1, dtype=U64)
