@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm import (
+    code_search,
     id_files,
     license_scan,
     near_duplicates,
     ordinal_quality,
     piece_encoding,
     repetition,
+    source_mixing,
     substring_dedup,
 )
 from folio.session import run_dir
@@ -37,6 +39,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.find_notices(read_table(spark, data_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every row whose vec_id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return code_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of every document after mixing the sources: doc_id, source, pass, target_weight and place."""
+    return source_mixing.mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "source", "mix.*")
+
+
 def graded_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is selected.
 
