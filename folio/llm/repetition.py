@@ -124,6 +124,20 @@ def repetition_figures(texts: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.mapInArrow(figures, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, {kinds}")
 
 
+def drop_repetitive(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``texts``, unchanged, whose text ``keeps_text`` would keep."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_pieces(batch.column(text_at)):
+                n_words, *_, n_repeat, longest = measure(data, offsets)
+                good = (n_words >= MIN_WORDS) & (n_repeat * 100 <= n_words * MAX_REPEATED_PERCENT)
+                yield batch.slice(first, end - first).filter(pa.array(good & (longest <= MAX_REPEAT_WORDS)))
+
+    text_at = texts.columns.index(text_col)
+    return texts.mapInArrow(keep, texts.schema)
+
+
 def too_short_or_repeated() -> Column:
     """The base rule: under ``MIN_WORDS`` words, or too large a share of repeated words."""
     return (F.col("n_words") < MIN_WORDS) | (

@@ -53,6 +53,13 @@ def _exponent(sizes: DataFrame, max_passes: float | None, min_entropy: float | N
     return high if min_entropy is None else low
 
 
+def _settled(table: DataFrame, name: str) -> DataFrame:
+    """Write a table of a row per source, so that joins know its size and leave the texts where they lie if it is small."""
+    path = run_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def mix_sources(
     texts: DataFrame, max_passes: float | None = MAX_PASSES, min_entropy: float | None = None,
     source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
@@ -93,6 +100,7 @@ def mix_sources(
     ).withColumn("budget", (F.col("passes") - F.floor("passes")) * F.col("tokens"))
 
     # The part of a pass ends inside one slice of the permutation; only that slice is summed text by text.
+    plan = _settled(plan, "source-plan")
     so_far = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = (
         slices.withColumn("end", F.sum("tokens").over(so_far))
@@ -100,6 +108,7 @@ def mix_sources(
         .where("end - tokens <= budget and budget < end")
         .select("s", F.col("slice").alias("last_slice"), (F.col("budget") - F.col("end") + F.col("tokens")).alias("room"))
     )
+    last = _settled(last, "last-slices")
     running = Window.partitionBy("s").orderBy("order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     inside = rows.join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("last_slice")))
     cut = (
@@ -109,6 +118,7 @@ def mix_sources(
     plan = plan.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").select(
         F.col("source").alias("s"), "passes", "target_weight", F.coalesce("cut", F.lit(0)).alias("cut")
     )
+    plan = _settled(plan, "source-cuts")
 
     passes = F.coalesce("passes", F.lit(1.0))
     first = F.when(F.col("order") < F.col("cut"), 0).otherwise(1)

@@ -21,8 +21,9 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.llm.fm_index import SegmentIndex
 from folio.llm.word_ids import ragged
@@ -177,7 +178,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return copies.union(shards.sortWithinPartitions("key").mapInArrow(_search, "doc_id bigint, a bigint, b bigint"))
 
 
-def remove_repeated_passages(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Column | None = None, keep_spacing: bool = False
+) -> DataFrame:
     """Cut every word out that lies in a run of ``WINDOW_WORDS`` words found earlier in the corpus.
 
     Earlier means in a text with a smaller id, or further up in the same text;
@@ -185,7 +188,9 @@ def remove_repeated_passages(texts: DataFrame, id_col: str = "doc_id", text_col:
     kept_text (the other words, joined by single spaces), one row per input row.
     Null and empty texts have no words. Ids are integers that name one text; rows
     that repeat an id and its text get equal results. Texts without an id stay
-    whole and count as no one's source. Other columns play no part.
+    whole and count as no one's source. Other columns play no part; ``carry`` adds
+    an expression of them to the result as ``carried``. With ``keep_spacing``,
+    texts that lose no word come back exactly as they were.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,15 +207,24 @@ def remove_repeated_passages(texts: DataFrame, id_col: str = "doc_id", text_col:
                         np.add.at(edge, a, 1)
                         np.add.at(edge, b, -1)
                         kept = list(compress(words, (np.cumsum(edge[:-1]) == 0).tolist()))
-                    rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+                    whole = keep_spacing and len(kept) == len(words)
+                    new_text = text.as_py() if whole else b" ".join(kept).decode()
+                    rows.append((len(words), len(words) - len(kept), new_text))
                 n_words, n_removed, kept_text = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n_words), pa.array(n_removed), pa.array(kept_text, pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"],
+                    [
+                        part.column(0), pa.array(n_words), pa.array(n_removed), pa.array(kept_text, pa.string()),
+                        *part.columns[3:],
+                    ],
+                    names,
                 )
 
     rows = texts.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
-    return rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
-    )
+    extra = [] if carry is None else [carry.alias("carried")]
+    whole_rows = texts.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), *extra)
+    result = T.StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    result = T.StructType([*result, *whole_rows.schema[2:]])
+    names = result.names
+    joined = whole_rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans", *whole_rows.columns[2:])
+    return joined.mapInArrow(cut, result)
