@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from folio.llm.word_ids import WordIds
 from folio.llm.words import text_pieces
@@ -33,15 +34,15 @@ LONG_WORD = 256
 NO_RANK = np.int64(1) << 30
 _WORD = re.compile(rb"\n| *[^ \n]+| +")
 _loaded: dict[str, PieceEncoder] = {}
+_processors: dict[str, SentencePieceProcessor] = {}
 
 
 class PieceEncoder:
     """The merges of one SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model_file: str):
-        import sentencepiece
-
-        self.processor = sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        sp = load_processor(model_file)
+        self.end_id = sp.eos_id()
         size = sp.vocab_size()
         self.byte_ids = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
         pieces = {
@@ -187,14 +188,21 @@ class PieceEncoder:
             n_words.append(len(found))
         ids, per_word = self.words.lookup(words)
         ends = np.concatenate(([0], np.cumsum(per_word)))[np.cumsum(n_words)]
-        return np.insert(ids, ends, self.processor.eos_id()), np.diff(ends, prepend=0) + 1
+        return np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
+
+
+def load_processor(model_file: str) -> SentencePieceProcessor:
+    """The library's own reader of a model file, loaded once for each Python worker."""
+    if model_file not in _processors:
+        path = model_file if os.path.exists(model_file) else SparkFiles.get(os.path.basename(model_file))
+        _processors[model_file] = SentencePieceProcessor(model_file=path)
+    return _processors[model_file]
 
 
 def load_encoder(model_file: str) -> PieceEncoder:
-    """The model of a file, loaded once for each Python worker."""
+    """The merges of a model file, loaded once for each Python worker."""
     if model_file not in _loaded:
-        path = model_file if os.path.exists(model_file) else SparkFiles.get(os.path.basename(model_file))
-        _loaded[model_file] = PieceEncoder(path)
+        _loaded[model_file] = PieceEncoder(model_file)
     return _loaded[model_file]
 
 
@@ -224,7 +232,7 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> D
     """Add ``decoded string``, the text that the model's library gives for ``ids``; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = load_encoder(model_file).processor
+        processor = load_processor(model_file)
         for batch in batches:
             lists = batch.column(1)
             for first in range(0, len(lists), 256):

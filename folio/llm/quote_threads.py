@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.llm.components import connected_components
+from folio.llm.components import tree_roots
 from folio.session import run_dir
 
 BLOCK_IDS = 1 << 16  # ids whose messages are put in order by one task
@@ -114,12 +114,12 @@ def link_conversations(messages: DataFrame, id_col: str = "message_id", text_col
     votes.groupBy("id").agg(best.alias("parent")).write.parquet(path)
     replies = spark.read.schema("id bigint, parent bigint").parquet(path)
 
-    groups = connected_components(replies.select(F.col("id").alias("a"), F.col("parent").alias("b")))
+    roots = tree_roots(replies.withColumnRenamed("id", "node"))
     placed = (
         parsed.select("id", "text")
         .join(replies, "id", "left")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("conversation", F.coalesce("component", "id"))
+        .join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("conversation", F.coalesce("root", "id"))
         .withColumn("block", F.floor(F.col("id") / BLOCK_IDS))
     )
     before = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
