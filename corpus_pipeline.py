@@ -42,7 +42,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def encoded_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the documents: doc_id, n_tokens, ids and the SHA-256 of the text that the ids decode to."""
     model = jobs.tokenizer_path(piece_encoding.MODEL_FILE)
-    return piece_encoding.decode_ids(piece_encoding.encode_texts(docs, model), model).select(
+    return piece_encoding.encode_texts(docs, model, decode=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

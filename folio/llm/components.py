@@ -45,17 +45,19 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     """Root of every node that has a parent: ``node``, ``root``.
 
     ``parents`` has the bigint columns ``node`` (unique) and ``parent``, and no
-    circle. Each turn doubles how far every node looks up, so the number of
-    turns is the logarithm of the depth. Turns are written to the shared folder.
+    circle. Each turn doubles how far the nodes look up that have not arrived, so
+    the number of turns is the logarithm of the depth. Turns are written to the shared folder.
     """
     spark = parents.sparkSession
-    folder, turn, changed = run_dir(spark, "tree-roots"), 0, True
-    tops = parents.select("node", F.col("parent").alias("root"))
-    while changed:
-        above = tops.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    folder, turn = run_dir(spark, "tree-roots"), 0
+    climbing = parents.select("node", F.col("parent").alias("root"))
+    arrived = climbing.limit(0)
+    while True:
+        above = arrived.union(climbing).select(F.col("node").alias("root"), F.col("root").alias("above"))
         path = f"{folder}/turn-{turn}"
-        tops.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"), "above").write.parquet(path)
-        tops = spark.read.schema("node bigint, root bigint, above bigint").parquet(path)
-        changed = bool(tops.where("above is not null").take(1))
-        tops, turn = tops.select("node", "root"), turn + 1
-    return tops
+        climbing.join(above, "root", "left").select("node", "root", "above").write.parquet(path)
+        looked = spark.read.schema("node bigint, root bigint, above bigint").parquet(path)
+        arrived = arrived.union(looked.where("above is null").select("node", "root"))
+        climbing, turn = looked.where("above is not null").select("node", F.col("above").alias("root")), turn + 1
+        if climbing.isEmpty():
+            return arrived

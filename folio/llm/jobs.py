@@ -120,8 +120,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     joined by spaces, decoded_sha256 of the decoded text.
     """
     model = tokenizer_path(piece_encoding.MODEL_FILE)
-    encoded = piece_encoding.encode_texts(read_table(spark, data_dir, "documents"), model)
-    return piece_encoding.decode_ids(encoded, model).select(
+    return piece_encoding.encode_texts(read_table(spark, data_dir, "documents"), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -206,11 +206,14 @@ def load_encoder(model_file: str) -> PieceEncoder:
     return _loaded[model_file]
 
 
-def encode_texts(texts: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    texts: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """Encode each text into piece ids that end with the model's end id.
 
     Returns ``id_col`` and ``ids array<int>``, one row per input row, repeated
-    ids included. Null and empty texts give the end id alone. Other columns of
+    ids included. With ``decode``, the text that the library decodes from the ids
+    follows as ``decoded``. Null and empty texts give the end id alone. Other columns of
     ``texts`` are ignored, whatever their names. ``model_file`` is a path that
     every worker can open, or the name of a file sent with ``SparkContext.addFile``.
     """
@@ -222,10 +225,17 @@ def encode_texts(texts: DataFrame, model_file: str, id_col: str = "doc_id", text
                 ids, count = encoder.encode(data, offsets)
                 ends = np.concatenate(([0], np.cumsum(count))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), lists], [id_col, "ids"])
+                columns = [batch.column(0).slice(first, end - first), lists]
+                if decode:
+                    columns.append(_decoded(lists, load_processor(model_file)))
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "decoded"][: len(columns)])
 
     rows = texts.select(F.col(id_col), F.col(text_col))
-    return rows.mapInArrow(encode, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(encode, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode)
+
+
+def _decoded(lists: pa.ListArray, processor: SentencePieceProcessor) -> pa.Array:
+    return pa.array([processor.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in lists], pa.string())
 
 
 def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -237,9 +247,8 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> D
             lists = batch.column(1)
             for first in range(0, len(lists), 256):
                 part = lists.slice(first, 256)
-                texts = [processor.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, 256), part, pa.array(texts, pa.string())], [id_col, "ids", "decoded"]
+                    [batch.column(0).slice(first, 256), part, _decoded(part, processor)], [id_col, "ids", "decoded"]
                 )
 
     rows = encoded.select(F.col(id_col), F.col("ids"))

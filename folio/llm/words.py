@@ -28,7 +28,7 @@ def power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, PIECE_BYTES + (PIECE_BYTES >> 2)), base, dtype=U64)
+        table = np.full(1 << max(n, 2).bit_length(), base, dtype=U64)
         table[0] = 1
         _powers[base] = table = np.multiply.accumulate(table)
     return table[:n]

@@ -25,7 +25,7 @@ def test_repeating_ids_take_little_room():
 
 
 def test_damage_is_noticed():
-    block = encode_block(np.arange(5000) % 70, 100)
+    block = encode_block(np.random.default_rng(1).integers(0, 100, 5000), 100)
     assert len(block) > 1000
     for broken in (block[:-4], block[:10], b"no" + block[2:], block[:900] + bytes([block[900] ^ 1]) + block[901:]):
         with pytest.raises(ValueError):

@@ -42,7 +42,8 @@ def test_random_texts(letters, size):
 
 def test_encode_and_decode(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").withColumnRenamed("n_chars", "ids")
-    found = decode_ids(encode_texts(rows, MODEL), MODEL).collect()
+    found = encode_texts(rows, MODEL, decode=True).collect()
+    assert sorted(found) == sorted(decode_ids(encode_texts(rows, MODEL), MODEL).collect())
     texts = {r.doc_id: r.text or "" for r in rows.select("doc_id", "text").collect()}
     assert len(found) == len(texts)
     library = load_processor(MODEL)
