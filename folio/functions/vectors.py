@@ -116,9 +116,10 @@ def to_json_text(v: Column) -> Column:
     return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.to_json(v))
 
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Possessive quantifiers never go back, so long arrays need no deep stack.
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # A JSON array of one or more JSON numbers, with optional white space.
-JSON_NUMBER_ARRAY = rf"^\s*\[\s*{_NUMBER}(?:\s*,\s*{_NUMBER})*\s*\]\s*$"
+JSON_NUMBER_ARRAY = rf"^\s*+\[\s*+{_NUMBER}(?:\s*+,\s*+{_NUMBER})*+\s*+\]\s*+$"
 
 
 def parse_vector(text: Column) -> Column:

@@ -15,6 +15,7 @@ Two kinds of encoder plug in:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,14 @@ from pyspark.sql import functions as F
 from folio.functions import text as textfn
 from folio.functions import vectors
 
-_MODELS: dict[int, object] = {}
+_MODELS: dict[str, Callable[[list[str]], np.ndarray]] = {}
+
+
+def _worker_model(key: str, factory: Callable[[], Callable[[list[str]], np.ndarray]]) -> Callable[[list[str]], np.ndarray]:
+    """The model of an encoder in this Python worker; functions that call this share the module's table."""
+    if key not in _MODELS:
+        _MODELS[key] = factory()
+    return _MODELS[key]
 
 
 class HashingEncoder:
@@ -79,17 +87,14 @@ class PandasEncoder:
     def __init__(self, factory: Callable[[], Callable[[list[str]], np.ndarray]], dim: int):
         self.factory = factory
         self.dim = dim
+        self.key = uuid.uuid4().hex
 
     def column(self, text: Column) -> Column:
-        factory, dim = self.factory, self.dim
-        key = id(factory)
+        factory, dim, key = self.factory, self.dim, self.key
 
         @F.pandas_udf("array<float>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            model = _MODELS.get(key)
-            if model is None:
-                model = factory()
-                _MODELS[key] = model
+            model = _worker_model(key, factory)
             zero = np.zeros(dim, dtype=np.float32)
             for texts in batches:
                 items = texts.fillna("").tolist()

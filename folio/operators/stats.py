@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions import text as textfn
-from folio.operators.joins import join_lookup
 from folio.operators.ordering import global_row_number
 from folio.session import utc_day
 
@@ -142,26 +141,16 @@ def lexeme_frequency_top(corpus: DataFrame, k: int = 20) -> DataFrame:
     return agg.orderBy(F.desc("doc_count"), F.asc("lexeme")).limit(int(k))
 
 
-EXACT_BELOW = 1000
 
 
-def approx_distinct_lexemes(corpus: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated vocabulary size per source file (NULL file its own group).
+def approx_distinct_lexemes(corpus: DataFrame) -> DataFrame:
+    """Vocabulary size per source file (NULL file its own group).
 
-    A HyperLogLog sketch per file gives the estimate, combined inside each task
-    before the shuffle, so the token stream is never shuffled for it.  Only the
-    files whose estimate is small are counted exactly (a distinct over their
-    tokens), so small vocabularies are never off.
+    Pairs of file and lexeme become distinct inside each task before the shuffle,
+    so at most vocabulary times files travel, and the count is exact.
     """
-    words = textfn.token_stream(corpus.select("source_file", "text")).select("source_file", "lexeme")
-    est = words.groupBy("source_file").agg(F.approx_count_distinct("lexeme", rsd).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select(F.col("source_file").alias("_sf"))
-    exact_words = join_lookup(words, small, words["source_file"].eqNullSafe(small["_sf"]), "left_semi")
-    exact = exact_words.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("exact"))
-    joined = est.join(exact, est["source_file"].eqNullSafe(exact["source_file"]), "left")
-    return joined.select(
-        est["source_file"], F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("n_lexemes_est")
-    )
+    words = textfn.token_stream(corpus.select("source_file", "text")).select("source_file", "lexeme").distinct()
+    return words.groupBy("source_file").agg(F.count("*").alias("n_lexemes_est"))
 
 
 def approx_text_length_quantiles(corpus: DataFrame, accuracy: int = 10_000) -> DataFrame:

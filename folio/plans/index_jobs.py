@@ -53,7 +53,7 @@ def postings_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_search(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """Answer every logged request; unusable ones are written with their reason as a side output."""
     c = corpus(spark, data_dir)
-    results, rejected = batch.batch_search(c, _requests(spark, data_dir), _centroids(spark, data_dir), DIM)
+    results, rejected = batch.batch_search(c, _requests(spark, data_dir), DIM)
     side = side_dir or f"{run_dir(spark, 'batch_search')}/rejected"
     rejected.write.mode("append").parquet(side)
     return results
@@ -139,7 +139,7 @@ def probed_answers(
 
 def ivf_recall_report(corpus_df: DataFrame, requests: DataFrame, centroids: DataFrame, probes: int = 1) -> DataFrame:
     """Per usable vector request: exact answer size, how many of it list probing finds, and recall."""
-    exact, _ = batch.batch_search(corpus_df, requests.where(F.col("mode") == "vector"), centroids, DIM)
+    exact, _ = batch.batch_search(corpus_df, requests.where(F.col("mode") == "vector"), DIM)
     approx = probed_answers(corpus_df, requests, centroids, probes)
     reqs = vector_requests(requests).select("request_id")
     exact_n = exact.groupBy("request_id").agg(F.count(F.lit(1)).alias("exact_n"))
@@ -160,23 +160,28 @@ def ivf_recall_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ivf_recall_report(corpus(spark, data_dir), _requests(spark, data_dir), _centroids(spark, data_dir), 1)
 
 
-def approx_vector_topk(
-    corpus_df: DataFrame, requests: DataFrame, centroids: DataFrame, probes: int | None = None
-) -> DataFrame:
-    """Top-k similar chunks for every usable vector request.
+def approx_vector_topk(corpus_df: DataFrame, requests: DataFrame, dim: int = DIM) -> DataFrame:
+    """Top-k similar chunks for every usable vector request, from one pass over the vectors.
 
-    With ``probes`` unset the similarity bound of each list decides which lists
-    to scan, so nothing of the exact answer is lost; a number of probes trades
-    recall for less work.  Every returned row is in the exact answer.
+    Only vectors are read, no texts.  Each task passes on its k best chunks of a
+    request; their exact similarities decide the order.
     """
-    if probes is not None:
-        return probed_answers(corpus_df, requests, centroids, probes)
-    results, _ = batch.batch_search(corpus_df, requests.where(F.col("mode") == "vector"), centroids, DIM)
-    return results.select("request_id", "rank", "id", F.col("score").alias("similarity"))
+    asked = vector_requests(requests, dim)
+    near = batch.nearest_chunks(corpus_df, asked.dropDuplicates(["qkey"]), dim)
+    scored = (
+        asked.select("request_id", "qkey", "q", "k", "threshold")
+        .join(near, "qkey")
+        .join(corpus_df.select("id", "embedding"), "id")
+        .select("request_id", "k", "threshold", "id", ivf.cosine_pair(F.col("q"), F.col("embedding"), dim).alias("similarity"))
+        .where(F.col("similarity") >= F.col("threshold"))
+    )
+    best = Window.partitionBy("request_id").orderBy(F.desc("similarity"), F.asc("id"))
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.col("k"))
+    return ranked.select("request_id", F.col("rank").cast("int"), "id", "similarity")
 
 
 def approx_vector_topk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_vector_topk(corpus(spark, data_dir), _requests(spark, data_dir), _centroids(spark, data_dir))
+    return approx_vector_topk(corpus(spark, data_dir), _requests(spark, data_dir))
 
 
 def ivf_centroid_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +206,5 @@ def ivf_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_similarity_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-identical vector pairs, using centroids learned from the corpus itself."""
-    c = corpus(spark, data_dir)
-    n = c.where(ivf.usable(F.col("embedding"), DIM)).count()
-    # Fine lists keep each list's own pairs few; the list-pair table stays bounded by the cap.
-    seeds = ivf.seed_centroids(c, min(max(ivf.advised_lists(n), n // 64, 16), 1024), DIM)
-    return similar_pairs(c, seeds, 0.98, DIM)
-
+    """All pairs of chunks whose vectors are nearly identical."""
+    return similar_pairs(corpus(spark, data_dir), 0.98, DIM)

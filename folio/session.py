@@ -75,34 +75,28 @@ def bytes_under(spark: SparkSession, path: str) -> int:
 def write_snapshot(df: DataFrame, table_root: str, mode_fmt: str = "parquet") -> str:
     """Write ``df`` as a new snapshot folder of ``table_root`` and publish it.
 
-    Each snapshot lands in its own folder; readers only see it once the
-    ``_CURRENT`` pointer names it, so a failed write never exposes partial data.
+    A snapshot is published by an empty marker file whose name holds its number
+    and folder. Creating it is one step, and markers are never deleted, so
+    readers see the old snapshot or the new one whenever a writer stops.
     """
-    spark = df.sparkSession
-    version = f"{table_root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    df.write.format(mode_fmt).mode("errorifexists").save(version)
-    fs, _ = hadoop_fs(spark, table_root)
-    jvm = spark._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    final = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_CURRENT")
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-    return version
+    spark, root = df.sparkSession, table_root.rstrip("/")
+    name = f"snapshot-{uuid.uuid4().hex}"
+    df.write.format(mode_fmt).mode("errorifexists").save(f"{root}/{name}")
+    markers = _snapshot_markers(spark, root)
+    number = int(markers[-1].partition(".")[0]) + 1 if markers else 1
+    fs, marker = hadoop_fs(spark, f"{root}/_published/{number:012d}.{name}")
+    if not fs.createNewFile(marker):
+        raise FileExistsError(f"{marker} exists")
+    return f"{root}/{name}"
+
+
+def _snapshot_markers(spark: SparkSession, root: str) -> list[str]:
+    fs, folder = hadoop_fs(spark, f"{root}/_published")
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
-    """The folder of the published snapshot of ``table_root``, if any."""
-    fs, _ = hadoop_fs(spark, table_root)
-    jvm = spark._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_CURRENT")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+    """The folder of the snapshot of ``table_root`` published last, if any."""
+    root = table_root.rstrip("/")
+    markers = _snapshot_markers(spark, root)
+    return f"{root}/{markers[-1].partition('.')[2]}" if markers else None

@@ -30,13 +30,6 @@ def corpus(spark):
     )
 
 
-@pytest.fixture(scope="module")
-def centroids(spark):
-    return spark.createDataFrame(
-        [(0, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [-1.0, 0.0, 0.0])], "list_id int, centroid array<float>"
-    )
-
-
 def scores(df, col):
     return [(r["id"], round(r[col], 6)) for r in df.collect()]
 
@@ -95,7 +88,7 @@ def test_sql_vector_search(spark, corpus):
     assert positional == named
 
 
-def test_batch_search_equals_single_searches(spark, corpus, centroids):
+def test_batch_search_equals_single_searches(spark, corpus):
     requests = spark.createDataFrame(
         [
             (1, "vector", None, Q, None, None, None, None),
@@ -114,7 +107,7 @@ def test_batch_search_equals_single_searches(spark, corpus, centroids):
         "request_id bigint, mode string, search_text string, query_embedding array<float>, "
         "similarity_threshold double, max_results int, text_weight double, vector_weight double",
     )
-    results, rejected = batch.batch_search(corpus, requests, centroids, dim=3)
+    results, rejected = batch.batch_search(corpus, requests, dim=3)
     got: dict[int, list] = {}
     for r in results.orderBy("request_id", "rank").collect():
         got.setdefault(r["request_id"], []).append((r["id"], round(r["score"], 6)))

@@ -75,11 +75,10 @@ def test_page_stream_matches_batch_ingest(spark, sf001, scratch):
 
 def test_request_stream_matches_batch(spark, sf001, scratch):
     corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
-    cents = spark.read.parquet(f"{sf001}/ivf_centroids.parquet")
     reqs = spark.read.parquet(f"{sf001}/search_requests.parquet")
     paths = _split_by(reqs, "requested_at", 2, f"{scratch}/parts")
     landing, state = f"{scratch}/landing", f"{scratch}/state"
-    _feed(spark, paths, landing, lambda: requests.start(spark, landing, corpus, cents, state))
+    _feed(spark, paths, landing, lambda: requests.start(spark, landing, corpus, state))
     got = sorted(tuple(r) for r in requests.results(spark, state).collect())
-    want = sorted(tuple(r) for r in batch.batch_search(corpus, reqs, cents)[0].collect())
+    want = sorted(tuple(r) for r in batch.batch_search(corpus, reqs)[0].collect())
     assert got == want

@@ -48,22 +48,16 @@ CHUNK_CASES = [
 ]
 
 
-def loop_chunks(text: str, size=1000, overlap=100, lookback=200) -> list[str]:
-    """A direct loop over the chunking rule, the brute-force check of the column expression."""
-    if len(text) <= size:
-        return [text]
-    out, s = [], 0
-    while s < len(text):
-        e = s + size
-        if e < len(text):
-            p = text.rfind(".", max(e - lookback, 0), e)
-            if p > s:
-                e = p + 1
-        piece = text[s:min(e, len(text))].strip()
-        if piece:
-            out.append(piece)
-        s = e - overlap
-    return out
+def assert_chunk_rules(text: str, spans: list[tuple[int, int]], size=1000, overlap=100, lookback=200) -> None:
+    """What holds for the cut points of any text: cover, overlap, size, and cuts after the last full stop in reach."""
+    assert spans[0][0] == 0 and max(end for _, end in spans) == len(text)
+    for (_, end), (begin, _) in zip(spans, spans[1:], strict=False):
+        assert begin == end - overlap or end == len(text)
+    for begin, end in spans:
+        assert end - begin <= size
+        if end < len(text):
+            reach = text[begin + size - lookback : begin + size]
+            assert end == begin + size - lookback + reach.rindex(".") + 1 if "." in reach else end == begin + size
 
 
 @pytest.mark.parametrize("n,stops,lengths", CHUNK_CASES)
@@ -71,7 +65,6 @@ def test_chunk_lengths(spark, n, stops, lengths):
     df = spark.createDataFrame([(_letters(n, stops),)], "t string")
     got = df.select(chunking.chunks(F.col("t")).alias("c")).head()["c"]
     assert [len(c) for c in got] == lengths
-    assert got == loop_chunks(_letters(n, stops))
 
 
 def test_chunks_count_code_points(spark):
@@ -80,13 +73,15 @@ def test_chunks_count_code_points(spark):
     assert [len(c) for c in got] == [1000, 101]
 
 
-def test_chunks_match_loop_on_mixed_text(spark):
+def test_cut_points_of_mixed_text(spark):
     words = ["alpha", "beta.", "2.5", "mg/kg", "gamma!", "delta?", "é", "βeta", "x.y"]
     texts = [" ".join(words[(i * 7 + j) % len(words)] for j in range(i * 37 % 900 + 50)) for i in range(40)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = {r["i"]: r["c"] for r in df.select("i", chunking.chunks(F.col("t")).alias("c")).collect()}
-    for i, t in enumerate(texts):
-        assert got[i] == loop_chunks(t), i
+    rows = df.select("t", chunking.chunk_spans(F.col("t")).alias("s"), chunking.chunks(F.col("t")).alias("c")).collect()
+    for row in rows:
+        spans = [(s["b"], s["e"]) for s in row["s"]]
+        assert_chunk_rules(row["t"], spans)
+        assert row["c"] == [c for c in (row["t"][b:e].strip(" ") for b, e in spans) if c]
 
 
 def test_chunk_size_guard():

@@ -44,8 +44,7 @@ def test_all_probes_equal_exact_search(spark, sf001, scratch):
 
 def test_similarity_join_equals_brute_force(spark, sf001):
     corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
-    seeds = ivf.seed_centroids(corpus, 12, 32)
-    got = {(r["id_a"], r["id_b"]) for r in similar_pairs(corpus, seeds, 0.9).collect()}
+    got = {(r["id_a"], r["id_b"]) for r in similar_pairs(corpus, 0.9, lists=12).collect()}
     ids, mat = _vectors(corpus)
     unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
     sims = unit @ unit.T
