@@ -1,4 +1,4 @@
-"""Search jobs over a folder of tables, with the oracle SQL that states their answers."""
+"""Search jobs over a folder of tables, with SQL that states their answers."""
 
 from __future__ import annotations
 

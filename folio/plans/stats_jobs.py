@@ -1,4 +1,4 @@
-"""Statistics and report jobs over a folder of tables, with oracle SQL."""
+"""Statistics and report jobs over a folder of tables, with SQL that states some of their answers."""
 
 from __future__ import annotations
 
