@@ -63,13 +63,25 @@ def batch_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_search(spark, data_dir)
 
 
+def _vector_sql(q: list[float]) -> str:
+    return "array(" + ", ".join(f"CAST({float(x)!r} AS FLOAT)" for x in q) + ")"
+
+
 def sql_search_functions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL table functions and call vector_search with only the query vector."""
     c = corpus(spark, data_dir)
     sql_functions.register(spark, c)
-    q = probe_vector(c)
-    literal = "array(" + ", ".join(f"CAST({float(x)!r} AS FLOAT)" for x in q) + ")"
-    return spark.sql(f"SELECT * FROM vector_search({literal})")
+    return spark.sql(f"SELECT * FROM vector_search({_vector_sql(probe_vector(c))})")
+
+
+def hybrid_search_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid search called from SQL with the keywords and the query vector as named arguments."""
+    c = corpus(spark, data_dir)
+    sql_functions.register(spark, c)
+    return spark.sql(
+        f"SELECT * FROM hybrid_search(search_text => :words, query_embedding => {_vector_sql(probe_vector(c))})",
+        args={"words": TWO_WORD_QUERY},
+    )
 
 
 def ivf_assign(spark: SparkSession, corpus_df: DataFrame, centroids: DataFrame, out: str) -> DataFrame:

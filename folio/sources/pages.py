@@ -10,6 +10,8 @@ file rows, so the parser is imported once per Python worker.  Output rows:
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -20,10 +22,6 @@ PAGE_SCHEMA = "path string, page_in_file int, text string, error string"
 Extractor = Callable[[bytes], list]
 
 
-class PageError(Exception):
-    """Raised by an extractor for one page; carries the page number."""
-
-
 def form_feed_pages(data: bytes) -> list[str | None]:
     """Extractor for plain-text files whose pages are separated by form feeds.
 
@@ -56,6 +54,65 @@ def pdf_pages(data: bytes) -> list[str | None]:
     return out
 
 
+class _PlainPdf:
+    """The objects of a PDF file that holds them uncompressed, found through its cross-reference table."""
+
+    def __init__(self, data: bytes):
+        end = re.search(rb"startxref\s+(\d+)\s+%%EOF\s*$", data[-64:])
+        table = re.compile(rb"xref\s+0 (\d+)\s+").match(data, int(end[1])) if end else None
+        if not data.startswith(b"%PDF-") or table is None:
+            raise ValueError("not a complete PDF file with a plain cross-reference table")
+        first, entry = table.end(), 20  # bytes of an entry, the offset in its first ten
+        self.offsets = [int(data[first + entry * i : first + entry * i + 10]) for i in range(int(table[1]))]
+        self.data = data
+        self.trailer = data[first + entry * len(self.offsets) :]
+
+    def follow(self, source: bytes, key: bytes) -> tuple[bytes, int]:
+        """The object that ``key`` refers to in ``source``: its dictionary, and where its stream would begin."""
+        number = int(re.search(rb"/" + key + rb"\s+(\d+)\s+\d+\s+R", source)[1])
+        return self.read(number)
+
+    def read(self, number: int) -> tuple[bytes, int]:
+        end = re.compile(rb">>\s*(?:endobj|stream\r?\n)").search(self.data, self.offsets[number])
+        return self.data[self.offsets[number] : end.start()], end.end()
+
+    def page_text(self, number: int) -> str:
+        head, start = self.follow(self.read(number)[0], b"Contents")
+        content = self.data[start : start + int(re.search(rb"/Length\s+(\d+)", head)[1])]
+        if b"/FlateDecode" in head:
+            content = zlib.decompress(content)
+        shown = re.finditer(rb"\(((?:[^\\()]|\\.)*+)\)\s*Tj|T\*", content, re.DOTALL)
+        return "".join("\n" if s[1] is None else _pdf_string(s[1]) for s in shown)
+
+
+def _pdf_string(raw: bytes) -> str:
+    """A literal PDF string in WinAnsi codes, with its escapes resolved."""
+    named = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
+
+    def resolve(escape: re.Match) -> bytes:
+        code = escape[1]
+        return bytes([int(code, 8) & 255]) if code.isdigit() else named.get(code, code)
+
+    return re.sub(rb"\\([0-7]{1,3}|.)", resolve, raw, flags=re.DOTALL).decode("cp1252", "replace")
+
+
+def plain_pdf_pages(data: bytes) -> list[str | None]:
+    """Extractor for simple PDF files, without another package.
+
+    It reads files with plain objects and literal strings, as report writers make
+    them; plug in ``pdf_pages`` for others.  A page that cannot be read fails on its own.
+    """
+    pdf = _PlainPdf(data)
+    tree, _ = pdf.follow(pdf.follow(pdf.trailer, b"Root")[0], b"Pages")
+    out: list[str | None] = []
+    for kid in re.findall(rb"(\d+)\s+\d+\s+R", re.search(rb"/Kids\s*\[(.*?)\]", tree, re.DOTALL)[1]):
+        try:
+            out.append(pdf.page_text(int(kid)))
+        except (zlib.error, TypeError, IndexError):  # damaged stream, missing entry, unknown object
+            out.append(None)
+    return out
+
+
 def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

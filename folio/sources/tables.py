@@ -13,6 +13,7 @@ TABLES = (
     "corpus_changes",
     "search_requests",
     "ivf_centroids",
+    "pdf_files",
 )
 
 
