@@ -81,6 +81,25 @@ class HashingEncoder:
         return encode(text)
 
 
+def _encode_items(model: Callable, items: list[str], dim: int) -> list[tuple[np.ndarray | None, str | None]]:
+    """(vector, error) of each text; when the batch fails, every text is tried alone."""
+
+    def encode(texts: list[str]) -> np.ndarray:
+        out = np.asarray(model(texts), dtype=np.float32)
+        if out.shape != (len(texts), dim):
+            raise ValueError("encoder returned a wrong shape")
+        if not np.isfinite(out).all():
+            raise ValueError("encoder returned a number that is not finite")
+        return out
+
+    try:
+        return [(vector, None) for vector in encode(items)]
+    except Exception as exc:
+        if len(items) == 1:
+            return [(None, f"{type(exc).__name__}: {exc}")]
+        return [_encode_items(model, [text], dim)[0] for text in items]
+
+
 class PandasEncoder:
     """A Python model ``encode(list[str]) -> array (n, dim)``, built once per worker by ``factory``."""
 
@@ -89,32 +108,23 @@ class PandasEncoder:
         self.dim = dim
         self.key = uuid.uuid4().hex
 
-    def column(self, text: Column) -> Column:
+    def outcome(self, text: Column) -> Column:
+        """struct<embedding, error>: the vector of each text, or why it has none."""
         factory, dim, key = self.factory, self.dim, self.key
 
-        @F.pandas_udf("array<float>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.pandas_udf("embedding array<float>, error string")
+        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             model = _worker_model(key, factory)
-            zero = np.zeros(dim, dtype=np.float32)
             for texts in batches:
-                items = texts.fillna("").tolist()
-                try:
-                    out = np.asarray(model(items), dtype=np.float32)
-                    if out.shape != (len(items), dim):
-                        raise ValueError("encoder returned a wrong shape")
-                    rows = list(out)
-                except Exception:
-                    rows = []
-                    for t in items:
-                        try:
-                            v = np.asarray(model([t]), dtype=np.float32).reshape(-1)
-                            rows.append(v if v.shape == (dim,) else zero)
-                        except Exception:
-                            rows.append(zero)
-                yield pd.Series(rows)
+                found = _encode_items(model, texts.fillna("").tolist(), dim) if len(texts) else []
+                yield pd.DataFrame(found, columns=["embedding", "error"])
 
         return encode(text)
 
+    def column(self, text: Column) -> Column:
+        """The vector of each text, ``dim`` zeros where the model fails."""
+        return vectors.with_zero_fallback(self.outcome(text)["embedding"], self.dim)
+
 
 def hashing_model(dim: int = 32) -> Callable[[], Callable[[list[str]], np.ndarray]]:
     """Factory of a small numpy model: hashed word counts, L2-normalised."""
@@ -150,3 +160,31 @@ def embed_fallback(corpus: DataFrame, dim: int = 32) -> DataFrame:
         vectors.with_zero_fallback(F.col("embedding"), dim).alias("embedding"),
         F.col("embedding").isNull().alias("fallback"),
     )
+
+
+def needs_vector(embedding: Column) -> Column:
+    """True for a missing or empty vector and for the all-zero fallback."""
+    return embedding.isNull() | F.coalesce(vectors.is_zero(embedding), F.lit(False))
+
+
+def encode_missing(corpus: DataFrame, encoder: PandasEncoder) -> DataFrame:
+    """``text, embedding, error`` for each distinct text of the rows that need a vector."""
+    texts = corpus.where(needs_vector(F.col("embedding")) & F.col("text").isNotNull()).select("text").distinct()
+    return texts.select("text", encoder.outcome(F.col("text")).alias("_o")).select("text", "_o.embedding", "_o.error")
+
+
+def fill_missing(corpus: DataFrame, encoded: DataFrame, now: Column) -> DataFrame:
+    """The corpus with the vectors of ``encoded`` in the rows that need one; all other rows as they are."""
+    needy = needs_vector(F.col("embedding"))
+    new = encoded.where(F.col("error").isNull()).select("text", F.col("embedding").alias("_new"))
+    filled = corpus.where(needy).join(new, "text", "left").select(
+        *(
+            F.coalesce("_new", c).alias(c)
+            if c == "embedding"
+            else F.when(F.col("_new").isNotNull(), now).otherwise(F.col(c)).alias(c)
+            if c == "updated_at"
+            else F.col(c)
+            for c in corpus.columns
+        )
+    )
+    return corpus.where(~needy).unionByName(filled)

@@ -226,22 +226,19 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def failure_counts(pages: DataFrame) -> DataFrame:
-    """Per UTC day of extraction: good pages, failed pages, failed files, failure rate."""
-    p = pages.withColumn("day", utc_day(F.col("extracted_at")))
-    agg = p.groupBy("day").agg(
-        F.count(F.when(F.col("error").isNull(), 1)).alias("pages_ok"),
-        F.count(F.when(F.col("error").isNotNull() & F.col("page_in_file").isNotNull(), 1)).alias("pages_failed"),
-        F.count(F.when(F.col("error").isNotNull() & F.col("page_in_file").isNull(), 1)).alias("files_failed"),
-        F.count(F.lit(1)).alias("_all"),
-    )
-    return agg.select(
-        "day",
-        "pages_ok",
-        "pages_failed",
-        "files_failed",
-        ((F.col("pages_failed") + F.col("files_failed")) / F.col("_all")).cast("double").alias("failure_rate"),
+    """Per UTC day of extraction: good pages, failed pages and failed files."""
+    failed = F.col("error").isNotNull()
+    return pages.groupBy(utc_day(F.col("extracted_at")).alias("day")).agg(
+        F.count_if(~failed).alias("pages_ok"),
+        F.count_if(failed & F.col("page_in_file").isNotNull()).alias("pages_failed"),
+        F.count_if(failed & F.col("page_in_file").isNull()).alias("files_failed"),
     )
 
 
+def with_failure_rate(counts: DataFrame) -> DataFrame:
+    failed = F.col("pages_failed") + F.col("files_failed")
+    return counts.withColumn("failure_rate", failed / (F.col("pages_ok") + failed))
+
+
 def extraction_failures_daily(raw_pages: DataFrame) -> DataFrame:
-    return failure_counts(distinct_pages(raw_pages))
+    return with_failure_rate(failure_counts(distinct_pages(raw_pages)))

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,28 +49,52 @@ class BatchLedger:
         if not fs.rename(tmp, final):
             raise RuntimeError(f"batch {batch_id} was committed concurrently")
 
-    def committed_folders(self, name: str) -> list[str]:
-        """Folders of output ``name`` from every committed batch, in batch order."""
-        jvm = self.spark._jvm
+    def _batches(self) -> list[tuple[int, object]]:
+        """(batch id, marker path) of every committed batch, in order."""
         fs, commits = hadoop_fs(self.spark, f"{self.root}/_commits")
-        if not fs.exists(commits):
-            return []
-        out = []
-        for status in sorted(fs.listStatus(commits), key=lambda s: s.getPath().getName()):
-            if status.getPath().getName().startswith("."):
-                continue
-            stream = fs.open(status.getPath())
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "".join(iter(reader.readLine, None))
-            reader.close()
-            folder = json.loads(text).get(name)
-            if folder:
-                out.append(folder)
-        return out
-
-    def read(self, name: str, schema: str) -> DataFrame:
+        paths = [status.getPath() for status in fs.listStatus(commits)] if fs.exists(commits) else []
+        return sorted(((int(p.getName()), p) for p in paths if not p.getName().startswith(".")), key=lambda b: b[0])
+
+    def _folders(self, marker) -> dict[str, str]:
+        jvm = self.spark._jvm
+        fs = marker.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(marker), "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+        reader.close()
+        return json.loads(text)
+
+    def last(self) -> tuple[int, dict[str, str]]:
+        """Id and folders of the batch committed last; -1 and none before the first."""
+        batches = self._batches()
+        return (batches[-1][0], self._folders(batches[-1][1])) if batches else (-1, {})
+
+    def committed_folders(self, name: str, after: int = -1) -> list[str]:
+        """Folders of output ``name`` from the batches committed after batch ``after``, in batch order."""
+        found = (self._folders(marker).get(name) for batch_id, marker in self._batches() if batch_id > after)
+        return [folder for folder in found if folder]
+
+    def read(self, name: str, schema: str, after: int = -1) -> DataFrame:
         """Every committed row of output ``name`` (an empty frame of ``schema`` when none)."""
-        folders = self.committed_folders(name)
+        folders = self.committed_folders(name, after)
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+def pass_over(batch: DataFrame) -> None:
+    """Run a replayed batch whose outputs are published already, so that the stream's state moves on."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep the keys they have seen in RocksDB, on disk, instead of in memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)

@@ -1,8 +1,7 @@
 """Ingesting extracted pages as they arrive.
 
-Each micro-batch removes pages already ingested (exact repeats, by a digest of
-the whole row, against the committed ledger and within the batch), writes the
-error rows of listed, present files to a side output, and appends the chunks
+The stream drops pages that came before (exact repeats, by a digest of the whole
+row, kept in its state).  Each micro-batch then writes the error rows of listed, present files to a side output, and appends the chunks
 of its good pages, cut and embedded exactly as the batch job does.  The
 manifest and the store listing are static inputs.
 """
@@ -10,14 +9,12 @@ manifest and the store listing are static inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folio.operators import ingest, stats
 from folio.operators.embed import HashingEncoder
-from folio.streaming.ledger import BatchLedger
+from folio.streaming.ledger import BatchLedger, pass_over, state_on_disk
 
 PAGE_SCHEMA = "path string, page_in_file int, text string, error string, extracted_at timestamp"
-SEEN_SCHEMA = "_row_key string"
 CHUNK_SCHEMA = (
     "file_order bigint, source_file string, page_number int, chunk_index int, text string, embedding array<float>"
 )
@@ -27,16 +24,12 @@ ERROR_SCHEMA = "path string, page_in_file int, error string"
 def _ingest_batch(ledger: BatchLedger, manifest: DataFrame, listing: DataFrame, encoder):
     def run(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
-            return
-        seen = ledger.read("seen", SEEN_SCHEMA)
-        keyed = stats.page_row_key(batch).dropDuplicates(["_row_key"]).join(seen, "_row_key", "left_anti")
-        keyed = keyed.persist()
-        pages = keyed.drop("_row_key")
-        folders = {name: ledger.new_folder(name, batch_id) for name in ("seen", "errors", "chunks")}
-        keyed.select("_row_key").write.parquet(folders["seen"])
+            return pass_over(batch)
+        folders = {name: ledger.new_folder(name, batch_id) for name in ("pages", "errors", "chunks")}
+        batch.drop("_row_key").write.parquet(folders["pages"])
+        pages = ledger.spark.read.schema(PAGE_SCHEMA).parquet(folders["pages"])
         ingest.ingest_errors(manifest, listing, pages).write.parquet(folders["errors"])
         ingest.ingest_chunks(manifest, listing, pages, encoder).write.parquet(folders["chunks"])
-        keyed.unpersist()
         ledger.commit(batch_id, folders)
 
     return run
@@ -56,9 +49,11 @@ def start(
     ledger = BatchLedger(spark, f"{state_dir}/tables")
     stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     run = _ingest_batch(ledger, manifest, listing, encoder or HashingEncoder())
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{state_dir}/checkpoint")
+    fresh = stats.page_row_key(stream).dropDuplicates(["_row_key"])
+    writer = fresh.writeStream.foreachBatch(run).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def chunks(spark: SparkSession, state_dir: str) -> DataFrame:
