@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import vectors
-from folio.operators.ordering import global_row_number
+from folio.operators.ordering import global_row_number, partitions_by_size
 from folio.session import now_literal, path_exists
 
 log = logging.getLogger(__name__)
@@ -177,7 +177,8 @@ def merge_changes(corpus: DataFrame, changes: DataFrame, now: str | dt.datetime
     """The corpus after the change feed: latest accepted change per id wins.
 
     Touched rows take the winner's values, keep created_at and get
-    updated_at = now; unknown ids become new rows created now.
+    updated_at = now; unknown ids become new rows created now.  Every join has the
+    winners on one side, so a small feed is broadcast and the corpus stays in place.
     """
     accepted, _ = accepted_changes(changes)
     win = winning_changes(accepted).select(
@@ -189,17 +190,21 @@ def merge_changes(corpus: DataFrame, changes: DataFrame, now: str | dt.datetime
         F.lit(True).alias("touched"),
     )
     ts = now_literal(now)
-    merged = corpus.select(*CORPUS_COLUMNS, F.lit(True).alias("present")).join(win, "id", "full_outer")
     touched = F.coalesce(F.col("touched"), F.lit(False))
-    return merged.select(
+    updated = corpus.join(win, "id", "left").select(
         "id",
         F.when(touched, F.col("w_text")).otherwise(F.col("text")).alias("text"),
         F.when(touched, F.col("w_page")).otherwise(F.col("page_number")).alias("page_number"),
         F.when(touched, F.col("w_source")).otherwise(F.col("source_file")).alias("source_file"),
         F.when(touched, F.col("w_embedding")).otherwise(F.col("embedding")).alias("embedding"),
-        F.when(F.col("present").isNull(), ts).otherwise(F.col("created_at")).alias("created_at"),
+        "created_at",
         F.when(touched, ts).otherwise(F.col("updated_at")).alias("updated_at"),
     )
+    known = corpus.select("id").join(win.select("id"), "id", "left_semi")
+    inserted = win.join(known, "id", "left_anti").select(
+        "id", "w_text", "w_page", "w_source", "w_embedding", ts.alias("created_at"), ts.alias("updated_at")
+    )
+    return updated.union(inserted)
 
 
 def change_feed_audit(corpus: DataFrame, changes: DataFrame) -> DataFrame:
@@ -277,8 +282,7 @@ def write_clustered(corpus: DataFrame, path: str, by: tuple[str, ...] = ("source
     Parquet statistics let file and page filters skip most of the data.  A hot
     value spans several files because the range split also uses the id.
     """
-    spark = corpus.sparkSession
-    n = files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    n = files or partitions_by_size(corpus)
     keys = [*by, "id"]
     laid = corpus.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid.write.mode("errorifexists").parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import text as textfn
 from folio.operators import batch, postings, search, sql_functions, vector_index as ivf
+from folio.operators.ordering import partitions_by_size
 from folio.operators.similarity_join import similar_pairs
 from folio.plans.common import DIM, TWO_WORD_QUERY, corpus, probe_vector
 from folio.session import run_dir
@@ -85,10 +86,16 @@ def hybrid_search_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ivf_assign(spark: SparkSession, corpus_df: DataFrame, centroids: DataFrame, out: str) -> DataFrame:
-    """Assign every usable vector to its nearest list and write the corpus partitioned by list_id."""
+    """Assign every usable vector to its nearest list and write the corpus partitioned by list_id.
+
+    A list is written by as many tasks as its share of the bytes asks for, so its files are neither tiny nor huge.
+    """
     list_ids, cents = ivf.load_centroids(centroids)
     assigned = ivf.assign_lists(corpus_df, list_ids, cents)
-    assigned.write.mode("errorifexists").partitionBy("list_id").parquet(out)
+    tasks = partitions_by_size(corpus_df)
+    pieces = -(-tasks // max(len(list_ids), 1))
+    placed = assigned.repartition(tasks, "list_id", F.pmod(F.xxhash64("id"), F.lit(pieces)))
+    placed.write.mode("errorifexists").partitionBy("list_id").parquet(out)
     return spark.read.parquet(out)
 
 

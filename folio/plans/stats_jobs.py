@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import browse, search, stats
 from folio.plans.common import ONE_WORD_QUERY, corpus
+from folio.session import run_dir
 from folio.sources import files
 from folio.sources.tables import read_table
 
@@ -98,7 +99,10 @@ def load_verification_report(corpus_df: DataFrame, term: str = ONE_WORD_QUERY) -
 
 
 def load_verification_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_verification_report(corpus(spark, data_dir))
+    """The report on the corpus; fresh column statistics are written beside it."""
+    c = corpus(spark, data_dir)
+    stats.column_profile(c).write.parquet(f"{run_dir(spark, 'load_verification')}/column_statistics")
+    return load_verification_report(c)
 
 
 TOTAL_RECORDS_SQL = "SELECT count(*) AS total_records FROM corpus"

@@ -61,4 +61,5 @@ def chunks(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def errors(spark: SparkSession, state_dir: str) -> DataFrame:
-    return BatchLedger(spark, f"{state_dir}/tables").read("errors", ERROR_SCHEMA)
+    """Distinct errors; a page may fail again in a later batch."""
+    return BatchLedger(spark, f"{state_dir}/tables").read("errors", ERROR_SCHEMA).distinct()

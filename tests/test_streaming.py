@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from folio.operators import batch, ingest, table
+from folio.operators import batch, ingest, stats, table
 from folio.operators.embed import HashingEncoder
-from folio.streaming import changes, pages, requests
+from folio.streaming import changes, failures, pages, requests
 
 CORPUS_VALUES = ["id", "text", "page_number", "source_file", "embedding"]
 
@@ -53,6 +53,30 @@ def test_change_stream_matches_batch_merge(spark, sf001, scratch):
     assert a_new == b_new
 
 
+def test_compacted_log_matches_batch_merge(spark, sf001, scratch):
+    corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
+    feed = spark.read.parquet(f"{sf001}/corpus_changes.parquet")
+    paths = _split_by(feed, "received_at", 3, f"{scratch}/parts")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    # A limit of 0 bytes folds the log after every batch; the first changes are delivered again at the end.
+    _feed(spark, [*paths, paths[0]], landing, lambda: changes.start(spark, landing, state, corpus=corpus, max_log_bytes=0))
+    assert changes.log_bytes(spark, state) == 0
+    want = {freeze(r) for r in table.merge_changes(corpus, feed).select(*CORPUS_VALUES).collect()}
+    for rows in (changes.current_corpus(spark, corpus, state), changes.compact(spark, corpus, state)):
+        got = rows.select(*CORPUS_VALUES).collect()
+        assert len(got) == len(want) and {freeze(r) for r in got} == want
+
+
+def test_failure_counts_after_every_batch(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/raw_pages.parquet")
+    paths = _split_by(raw, "page_in_file", 3, f"{scratch}/parts")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    for path in [*paths, paths[1]]:
+        _feed(spark, [path], landing, lambda: failures.start(spark, landing, state))
+        got = failures.daily_failures(spark, state).orderBy("day").collect()
+        assert got == stats.extraction_failures_daily(spark.read.parquet(landing)).orderBy("day").collect()
+
+
 def test_page_stream_matches_batch_ingest(spark, sf001, scratch):
     manifest = spark.read.parquet(f"{sf001}/manifest.parquet")
     listing = spark.read.parquet(f"{sf001}/file_listing.parquet")
@@ -68,7 +92,7 @@ def test_page_stream_matches_batch_ingest(spark, sf001, scratch):
     got = sorted(freeze(r) for r in pages.chunks(spark, state).select(*keys).collect())
     want = sorted(tuple(r) for r in ingest.ingest_chunks(manifest, listing, raw, enc).select(*keys).collect())
     assert got == want
-    err_got = sorted(map(tuple, pages.errors(spark, state).distinct().collect()), key=str)
+    err_got = sorted(map(tuple, pages.errors(spark, state).collect()), key=str)
     err_want = sorted(map(tuple, ingest.ingest_errors(manifest, listing, raw).collect()), key=str)
     assert err_got == err_want
 
