@@ -72,6 +72,22 @@ def _rank_correlation(corpus: DataFrame, column: str) -> DataFrame:
     return d.agg(corr.alias("correlation")).select(F.lit(column).alias("attname"), "correlation")
 
 
+def column_statistics(corpus: DataFrame) -> DataFrame:
+    """Per scalar column, from one pass: an estimate of its distinct values, its nulls and its mean length as text."""
+    rows = corpus.agg(
+        *(
+            F.struct(
+                F.lit(c).alias("attname"),
+                F.approx_count_distinct(c).alias("n_distinct_est"),
+                F.count_if(F.col(c).isNull()).alias("n_null"),
+                F.avg(F.length(F.col(c).cast("string"))).alias("avg_length"),
+            ).alias(c)
+            for c in PROFILE_COLUMNS
+        )
+    )
+    return rows.select(F.inline(F.array(*PROFILE_COLUMNS)))
+
+
 def column_profile(corpus: DataFrame) -> DataFrame:
     """Per scalar column: distinct non-null values, null share and order correlation with id."""
     counts = corpus.agg(

@@ -101,7 +101,7 @@ def load_verification_report(corpus_df: DataFrame, term: str = ONE_WORD_QUERY) -
 def load_verification_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the corpus; fresh column statistics are written beside it."""
     c = corpus(spark, data_dir)
-    stats.column_profile(c).write.parquet(f"{run_dir(spark, 'load_verification')}/column_statistics")
+    stats.column_statistics(c).write.parquet(f"{run_dir(spark, 'load_verification')}/column_statistics")
     return load_verification_report(c)
 
 
