@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -77,6 +80,26 @@ def test_failure_counts_after_every_batch(spark, sf001, scratch):
         assert got == stats.extraction_failures_daily(spark.read.parquet(landing)).orderBy("day").collect()
 
 
+def test_a_batch_published_before_a_stop_counts_once(spark, scratch):
+    schema = "path string, page_in_file int, text string, error string, extracted_at timestamp"
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+
+    def arrive(*numbers):
+        rows = [("/a.pdf", n, "text", None, dt.datetime(2025, 1, 1)) for n in numbers]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        failures.start(spark, landing, state).awaitTermination()
+
+    arrive(1, 2)
+    arrive(2, 3)
+    # As if the stream had stopped after publishing its last batch, before it noted that the batch was done.
+    noted = f"{state}/checkpoint/commits"
+    last = max(int(name) for name in os.listdir(noted) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{noted}/{name}")
+    arrive(3, 4)
+    assert [r["pages_ok"] for r in failures.daily_failures(spark, state).collect()] == [4]
+
+
 def test_page_stream_matches_batch_ingest(spark, sf001, scratch):
     manifest = spark.read.parquet(f"{sf001}/manifest.parquet")
     listing = spark.read.parquet(f"{sf001}/file_listing.parquet")
