@@ -6,7 +6,8 @@ index shards by content: the smallest hash of the word groups inside a window,
 its anchor, is the same wherever the window stands. Neighbouring windows with one
 anchor form a segment.
 
-1. Segments whose anchor occurs once cannot repeat and go no further.
+1. Segments whose anchor occurs once go no further, unless they hold one window
+   twice, as texts do that repeat a few words over and over.
 2. Of equal segments, every one but the earliest is a repeat as a whole.
 3. The earliest segments go to the shards by anchor. Each shard builds its
    indexes and searches its segments backwards in them. Segments of very
@@ -40,13 +41,17 @@ _STEP = 0xC2B2AE3D27D4EB4F
 
 
 def segments(words: Words) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text, first word in the text, number of windows, anchor, content hash."""
+    """Runs of windows with one anchor.
+
+    Returns text, first word in the text, number of windows, anchor, content hash
+    and whether two windows of the run are equal.
+    """
     values = words.hashes()
     grams, gram_runs = windows(values, words.first, ANCHOR_WORDS)
     count = np.maximum(words.count - WINDOW_WORDS + 1, 0)
     runs = np.concatenate(([0], np.cumsum(count)))
     if not runs[-1]:
-        return (np.zeros(0, dtype=np.int64),) * 5
+        return *(np.zeros(0, dtype=np.int64),) * 5, np.zeros(0, dtype=bool)
     text = np.repeat(np.arange(len(count)), count)
     start = np.arange(runs[-1]) - runs[text]
     span, least = 1, grams
@@ -66,23 +71,29 @@ def segments(words: Words) -> tuple[np.ndarray, ...]:
     word = words.first[text[begin]] + start[begin]
     back = power_table(pow(_STEP, -1, 1 << 64), len(values))[word]
     content = mix((sums[word + size + WINDOW_WORDS - 1] - sums[word]) * back + size.astype(U64))
-    return text[begin], start[begin], size, anchor[begin].astype(np.int64), content.astype(np.int64)
+    whole, _ = windows(values, words.first, WINDOW_WORDS)
+    order = np.argsort(whole, kind="stable")
+    segment = np.repeat(np.arange(len(begin)), size)[order]
+    twice = np.zeros(len(begin), dtype=bool)
+    twice[segment[1:][(np.diff(whole[order]) == 0) & (np.diff(segment) == 0)]] = True
+    return text[begin], start[begin], size, anchor[begin].astype(np.int64), content.astype(np.int64), twice
 
 
 def _find_segments(texts: DataFrame) -> DataFrame:
-    """doc_id, span (first word and number of windows in one number), anchor and content of every segment."""
+    """doc_id, span (first word and number of windows in one number), anchor, content and twice of every segment."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_pieces(batch.column(1)):
-                text, start, size, anchor, content = segments(split_words(data, offsets))
+                text, start, size, anchor, content, twice = segments(split_words(data, offsets))
                 ids = batch.column(0).slice(first, end - first).take(pa.array(text))
                 span = start * 64 + size
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *map(pa.array, (span, anchor, content))], ["doc_id", "span", "anchor", "content"]
+                    [ids, *map(pa.array, (span, anchor, content, twice))],
+                    ["doc_id", "span", "anchor", "content", "twice"],
                 )
 
-    return texts.mapInArrow(find, "doc_id bigint, span bigint, anchor bigint, content bigint")
+    return texts.mapInArrow(find, "doc_id bigint, span bigint, anchor bigint, content bigint, twice boolean")
 
 
 def _segment_words(texts: DataFrame, earliest: DataFrame) -> DataFrame:
@@ -160,9 +171,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """doc_id, a, b: words a to b - 1 of a text lie in windows that start earlier in the corpus. Spans may overlap."""
     spark = texts.sparkSession
     found = _find_segments(texts.where("doc_id is not null"))
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
     path = run_dir(spark, "repeated-anchors")
-    found.join(anchors, "anchor").select(
+    found.drop("twice").join(anchors, "anchor").select(
         "doc_id", "span", "anchor", "content", (F.col("n") > FREQUENT_ANCHOR).alias("frequent")
     ).write.parquet(path)
     candidates = spark.read.parquet(path)

@@ -50,6 +50,17 @@ def test_equals_direct_search(spark, monkeypatch, seed, frequent):
     assert found == plain_removal(texts)
 
 
+def test_short_texts_that_repeat_a_few_words(spark):
+    texts = {}
+    for size in range(21, 52):
+        for period in range(1, 17):
+            words = [f"s{size}p{period}w{k % period}" for k in range(size)]
+            texts[len(texts)] = " ".join(words)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(rows).collect()}
+    assert found == plain_removal(texts)
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.createDataFrame([(None, text), (2, text), (2, text), (3, text)], "doc_id long, text string")
