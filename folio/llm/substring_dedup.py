@@ -10,9 +10,11 @@ anchor form a segment.
    twice, as texts do that repeat a few words over and over.
 2. Of equal segments, every one but the earliest is a repeat as a whole.
 3. The earliest segments go to the shards by anchor. Each shard builds its
-   indexes and searches its segments backwards in them. Segments of very
-   frequent anchors are split into single windows, dealt by their own content.
-4. The repeated spans return to their texts and are cut out.
+   indexes and searches its segments backwards in them.
+4. Segments of very frequent anchors would fill a shard. They skip steps 2 and 3:
+   all their windows count as repeats but the earliest of each content, which an
+   aggregation finds without bringing the equal windows together.
+5. The repeated windows return to their texts and are cut out.
 """
 
 from __future__ import annotations
@@ -40,6 +42,22 @@ INDEX_WORDS = 1 << 19
 _STEP = 0xC2B2AE3D27D4EB4F
 
 
+def anchored_windows(words: Words, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every window of the texts: text, first word in the text, anchor and content hash."""
+    grams, gram_runs = windows(values, words.first, ANCHOR_WORDS)
+    whole, runs = windows(values, words.first, WINDOW_WORDS)
+    text = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    start = np.arange(runs[-1]) - runs[text]
+    if not len(whole):
+        return text, start, whole, whole
+    span, least = 1, grams
+    while span < WINDOW_WORDS - ANCHOR_WORDS + 1:
+        more = min(span, WINDOW_WORDS - ANCHOR_WORDS + 1 - span)
+        least = np.minimum(least[:-more], least[more:])
+        span += more
+    return text, start, least[start + gram_runs[text]], whole
+
+
 def segments(words: Words) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor.
 
@@ -47,19 +65,9 @@ def segments(words: Words) -> tuple[np.ndarray, ...]:
     and whether two windows of the run are equal.
     """
     values = words.hashes()
-    grams, gram_runs = windows(values, words.first, ANCHOR_WORDS)
-    count = np.maximum(words.count - WINDOW_WORDS + 1, 0)
-    runs = np.concatenate(([0], np.cumsum(count)))
-    if not runs[-1]:
+    text, start, anchor, whole = anchored_windows(words, values)
+    if not len(whole):
         return *(np.zeros(0, dtype=np.int64),) * 5, np.zeros(0, dtype=bool)
-    text = np.repeat(np.arange(len(count)), count)
-    start = np.arange(runs[-1]) - runs[text]
-    span, least = 1, grams
-    while span < WINDOW_WORDS - ANCHOR_WORDS + 1:
-        more = min(span, WINDOW_WORDS - ANCHOR_WORDS + 1 - span)
-        least = np.minimum(least[:-more], least[more:])
-        span += more
-    anchor = least[start + gram_runs[text]]
     new = (np.diff(anchor, prepend=anchor[0] ^ U64(1)) != 0) | (start == 0)
     begin = np.flatnonzero(new)
     length = np.diff(np.append(begin, len(anchor)))
@@ -71,7 +79,6 @@ def segments(words: Words) -> tuple[np.ndarray, ...]:
     word = words.first[text[begin]] + start[begin]
     back = power_table(pow(_STEP, -1, 1 << 64), len(values))[word]
     content = mix((sums[word + size + WINDOW_WORDS - 1] - sums[word]) * back + size.astype(U64))
-    whole, _ = windows(values, words.first, WINDOW_WORDS)
     order = np.argsort(whole, kind="stable")
     segment = np.repeat(np.arange(len(begin)), size)[order]
     twice = np.zeros(len(begin), dtype=bool)
@@ -96,37 +103,48 @@ def _find_segments(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "doc_id bigint, span bigint, anchor bigint, content bigint, twice boolean")
 
 
+def _earliest_windows(texts: DataFrame, anchors: np.ndarray) -> DataFrame:
+    """doc_id and start of the earliest of all equal windows, for each content with one of the sorted ``anchors``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_pieces(batch.column(1)):
+                words = split_words(data, offsets)
+                text, start, anchor, whole = anchored_windows(words, words.hashes())
+                anchor = anchor.astype(np.int64)
+                near = np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)
+                rows = np.flatnonzero(anchors[near] == anchor)
+                ids = batch.column(0).slice(first, end - first).take(pa.array(text[rows]))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *map(pa.array, (start[rows], anchor[rows], whole[rows].astype(np.int64)))],
+                    ["doc_id", "start", "anchor", "content"],
+                )
+
+    found = texts.mapInArrow(find, "doc_id bigint, start bigint, anchor bigint, content bigint")
+    return found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+
+
 def _segment_words(texts: DataFrame, earliest: DataFrame) -> DataFrame:
-    """Word hashes of the earliest segments, with the key that deals them to shards."""
+    """Word hashes of the earliest segments, with the anchor that deals them to shards."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column(2)
             for first, end, data, offsets in text_pieces(batch.column(1)):
                 words = split_words(data, offsets)
-                values, part = words.hashes(), spans.slice(first, end - first)
+                part = spans.slice(first, end - first)
                 text = np.repeat(np.arange(end - first), part.value_lengths().to_numpy())
-                span, anchor, frequent = (part.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                start, size = span >> 6, span & 63
-                # Single windows of segments with a frequent anchor.
-                parts = np.where(frequent, size, 1)
-                start = start.repeat(parts) + np.where(frequent.repeat(parts), ragged(np.zeros_like(parts), parts), 0)
-                size = np.where(frequent, 1, size).repeat(parts) + WINDOW_WORDS - 1
-                text, at = text.repeat(parts), words.first[text.repeat(parts)] + start
-                flat = values[ragged(at, size)]
+                span, anchor = (part.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+                start, size = span >> 6, (span & 63) + WINDOW_WORDS - 1
+                flat = words.hashes()[ragged(words.first[text] + start, size)]
                 ends = np.concatenate(([0], np.cumsum(size)))
-                key = anchor.repeat(parts)
-                single = np.flatnonzero(frequent.repeat(parts))
-                if len(single):
-                    own = flat[ends[single][:, None] + np.arange(WINDOW_WORDS)]
-                    key[single] = mix((own * power_table(_STEP, WINDOW_WORDS)).sum(axis=1, dtype=U64)).astype(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.astype(np.int64)))
                 ids = batch.column(0).slice(first, end - first).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), ids, pa.array(start), lists], ["key", "doc_id", "start", "words"]
+                    [pa.array(anchor), ids, pa.array(start), lists], ["key", "doc_id", "start", "words"]
                 )
 
-    spans = earliest.groupBy("doc_id").agg(F.collect_list(F.struct("span", "anchor", "frequent")).alias("spans"))
+    spans = earliest.groupBy("doc_id").agg(F.collect_list(F.struct("span", "anchor")).alias("spans"))
     return texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(
         cut, "key bigint, doc_id bigint, start bigint, words array<bigint>"
     )
@@ -150,7 +168,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = np.searchsorted(first, a, side="right") - 1
         begin = start[segment] + a - first[segment]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[segment]), pa.array(begin), pa.array(begin + b - a + WINDOW_WORDS - 1)], ["doc_id", "a", "b"]
+            [pa.array(ids[segment]), pa.array(begin), pa.array(begin + b - a)], ["doc_id", "a", "b"]
         )
 
     held: list[pa.RecordBatch] = []
@@ -167,26 +185,48 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield search(pa.Table.from_batches(held))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """doc_id, a, b: words a to b - 1 of a text lie in windows that start earlier in the corpus. Spans may overlap."""
-    spark = texts.sparkSession
-    found = _find_segments(texts.where("doc_id is not null"))
+def repeated_windows(texts: DataFrame) -> DataFrame:
+    """doc_id, a, b, earliest: the windows from word a to b - 1 on start earlier in the corpus too.
+
+    Rows marked ``earliest`` take windows out of the others' ranges again.
+    """
+    spark, texts = texts.sparkSession, texts.where("doc_id is not null")
+    found = _find_segments(texts)
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
     path = run_dir(spark, "repeated-anchors")
     found.drop("twice").join(anchors, "anchor").select(
         "doc_id", "span", "anchor", "content", (F.col("n") > FREQUENT_ANCHOR).alias("frequent")
     ).write.parquet(path)
-    candidates = spark.read.parquet(path)
+    candidates, frequent = (spark.read.parquet(path).where(F.col("frequent") == f).drop("frequent") for f in (False, True))
     place = F.struct("doc_id", "span")
-    earliest = candidates.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.first("frequent").alias("frequent"))
+    earliest = candidates.groupBy("anchor", "content").agg(F.min(place).alias("first"))
     start = F.shiftright("span", 6)
-    copies = (
-        candidates.join(earliest.select("anchor", "content", "first"), ["anchor", "content"])
-        .where(place != F.col("first"))
-        .select("doc_id", start.alias("a"), (start + F.col("span").bitwiseAND(63) + WINDOW_WORDS - 1).alias("b"))
+    windows_of = ("doc_id", start.alias("a"), (start + F.col("span").bitwiseAND(63)).alias("b"))
+    copies = candidates.join(earliest, ["anchor", "content"]).where(place != F.col("first")).select(*windows_of)
+    shards = _segment_words(texts, earliest.select("first.*", "anchor")).repartition("key")
+    searched = shards.sortWithinPartitions("key").mapInArrow(_search, "doc_id bigint, a bigint, b bigint")
+    repeats = copies.union(searched)
+    # Few: each stands for more than FREQUENT_ANCHOR segments.
+    keys = np.sort(np.array([row.anchor for row in frequent.select("anchor").distinct().collect()], dtype=np.int64))
+    if not len(keys):
+        return repeats.withColumn("earliest", F.lit(False))
+    firsts = _earliest_windows(texts, keys).select("doc_id", F.col("start").alias("a"), (F.col("start") + 1).alias("b"))
+    return repeats.union(frequent.select(*windows_of)).withColumn("earliest", F.lit(False)).union(
+        firsts.withColumn("earliest", F.lit(True))
     )
-    shards = _segment_words(texts, earliest.select("first.*", "anchor", "frequent")).repartition("key")
-    return copies.union(shards.sortWithinPartitions("key").mapInArrow(_search, "doc_id bigint, a bigint, b bigint"))
+
+
+def _repeated_words(n_words: int, a: pa.Array, b: pa.Array, earliest: pa.Array) -> np.ndarray:
+    """Which words of a text lie in a window that ``repeated_windows`` reports."""
+    a, b = (np.minimum(x.to_numpy(), n_words) for x in (a, b))
+    first = earliest.to_numpy(zero_copy_only=False)
+    edge = np.zeros(n_words + 1, dtype=np.int64)
+    np.add.at(edge, a[~first], 1)
+    np.add.at(edge, b[~first], -1)
+    starts = np.cumsum(edge) > 0
+    starts[a[first]] = False
+    before = np.concatenate((np.zeros(WINDOW_WORDS, dtype=np.int64), np.cumsum(starts[:-1])))
+    return before[WINDOW_WORDS:] > before[:-WINDOW_WORDS]
 
 
 def remove_repeated_passages(
@@ -213,11 +253,8 @@ def remove_repeated_passages(
                     words = (text.as_py() or "").encode().split()
                     kept = words
                     if spans.is_valid:
-                        edge = np.zeros(len(words) + 1, dtype=np.int64)
-                        a, b = (np.minimum(spans.values.field(i).to_numpy(), len(words)) for i in range(2))
-                        np.add.at(edge, a, 1)
-                        np.add.at(edge, b, -1)
-                        kept = list(compress(words, (np.cumsum(edge[:-1]) == 0).tolist()))
+                        repeated = _repeated_words(len(words), *(spans.values.field(i) for i in range(3)))
+                        kept = list(compress(words, (~repeated).tolist()))
                     whole = keep_spacing and len(kept) == len(words)
                     new_text = text.as_py() if whole else b" ".join(kept).decode()
                     rows.append((len(words), len(words) - len(kept), new_text))
@@ -231,7 +268,8 @@ def remove_repeated_passages(
                 )
 
     rows = texts.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    found = repeated_windows(rows).groupBy("doc_id")
+    spans = found.agg(F.collect_list(F.struct("a", "b", "earliest")).alias("spans"))
     extra = [] if carry is None else [carry.alias("carried")]
     whole_rows = texts.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), *extra)
     result = T.StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept_text string")

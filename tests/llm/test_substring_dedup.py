@@ -61,6 +61,18 @@ def test_short_texts_that_repeat_a_few_words(spark):
     assert found == plain_removal(texts)
 
 
+def test_a_widely_shared_passage_fills_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FREQUENT_ANCHOR", 3)
+    dealt, segment_words = [], substring_dedup._segment_words
+    monkeypatch.setattr(substring_dedup, "_segment_words", lambda *a: dealt.append(segment_words(*a)) or dealt[-1])
+    shared = " ".join(f"w{i}" for i in range(30))
+    texts = {i: f"a{i} b{i} c{i} {shared} d{i} e{i} f{i}" for i in range(40)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(rows).collect()}
+    assert found == plain_removal(texts)
+    assert all(r["count"] <= 3 for r in dealt[0].groupBy("key").count().collect())
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.createDataFrame([(None, text), (2, text), (2, text), (3, text)], "doc_id long, text string")
