@@ -10,7 +10,8 @@ but do not hide the notice. Of overlapping matches the best one counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.words import Words, split_words, text_pieces, windows
 
-#: Notices by SPDX identifier.
+#: Short notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -32,9 +33,40 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+_GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; {2}."
+)
+_LATER = "either version {} of the License, or (at your option) any later version"
+_CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
+#: Standard headers by SPDX identifier, as source files and web pages carry them.
+HEADERS = {
+    "AGPL-3.0-only": _GNU.format("program", "Affero General Public License", "version 3 of the License"),
+    "AGPL-3.0-or-later": _GNU.format("program", "Affero General Public License", _LATER.format("3")),
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+    'an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+    "specific language governing permissions and limitations under the License.",
+    "CC-BY-4.0": _CREATIVE_COMMONS.format("Attribution"),
+    "CC-BY-NC-4.0": _CREATIVE_COMMONS.format("Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": _CREATIVE_COMMONS.format("Attribution-ShareAlike"),
+    "GPL-2.0-only": _GNU.format("program", "General Public License", "version 2 of the License"),
+    "GPL-2.0-or-later": _GNU.format("program", "General Public License", _LATER.format("2")),
+    "GPL-3.0-only": _GNU.format("program", "General Public License", "version 3 of the License"),
+    "GPL-3.0-or-later": _GNU.format("program", "General Public License", _LATER.format("3")),
+    "LGPL-2.1-only": _GNU.format("library", "Lesser General Public License", "version 2.1 of the License"),
+    "LGPL-2.1-or-later": _GNU.format("library", "Lesser General Public License", _LATER.format("2.1")),
+    "LGPL-3.0-only": _GNU.format("library", "Lesser General Public License", "version 3 of the License"),
+    "LGPL-3.0-or-later": _GNU.format("library", "Lesser General Public License", _LATER.format("3")),
+    "MPL-2.0": NOTICES["MPL-2.0"] + " If a copy of the MPL was not distributed with this file, You can obtain one at "
+    "http://mozilla.org/MPL/2.0/.",
+}
 GRAM_WORDS = 3
 WINNOW = 2  # of so many neighbouring triples at least one is a fingerprint
-BAND = 4
+BAND = 4  # for short templates; long ones gain and lose more words
+MOST_BAND = 16
+WORDS_PER_HIT = 50  # of a template, for each fingerprint that a candidate must share
 MIN_COVERAGE = 0.8
 
 _FOLD = np.full(256, 32, dtype=np.uint8)
@@ -43,6 +75,19 @@ _FOLD[48:58] = np.arange(48, 58)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 
 
+def known_licenses() -> dict[str, list[str]]:
+    """Short notices, standard headers and full texts by SPDX identifier."""
+    known: dict[str, list[str]] = {}
+    full = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in resources.files("folio.llm").joinpath("licenses").iterdir()}
+    for texts in (NOTICES, HEADERS, full):
+        for name, text in texts.items():
+            known.setdefault(name, []).append(text)
+    # The conditions alone, without the disclaimer.
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        known[name].append(full[name].partition("THIS SOFTWARE IS PROVIDED")[0])
+    return known
+
+
 def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Winnowed word triples: hashes and the words they start at. Each run of ``WINNOW`` triples gives its least one."""
     grams, runs = windows(words.hashes(), words.first, GRAM_WORDS)
@@ -59,20 +104,20 @@ def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams[chosen], at[chosen]
 
 
-def align(template: np.ndarray, text: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray):
-    """Align ``template`` with the text from each ``start`` on, at most ``BAND`` words off.
+def align(template: np.ndarray, text: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, band: int):
+    """Align ``template`` with the text from each ``start`` on, at most ``band`` words off.
 
     The words of place i lie in ``text[low[i]:high[i]]``. Returns the matched
     words and the first and last of them (index into ``text``) for each place.
     """
-    n, width = len(start), 2 * BAND + 1
+    n, width = len(start), 2 * band + 1
     # Best alignment that ends in each cell of the band: score, matched words, first and last match.
     row = np.zeros((4, width, n), dtype=np.int64)
     row[2:] = -1
     for i, word in enumerate(template):
         new = np.empty_like(row)
         for b in range(width):
-            at = start + i + b - BAND
+            at = start + i + b - band
             same = (at >= low) & (at < high) & (text[np.clip(at, 0, len(text) - 1)] == word)
             best = row[:, b].copy()
             best[0] += np.where(same, 4, -1)
@@ -90,14 +135,17 @@ def align(template: np.ndarray, text: np.ndarray, start: np.ndarray, low: np.nda
 class NoticeIndex:
     """Inverted index of the templates' fingerprints."""
 
-    def __init__(self, notices: Mapping[str, str]):
-        self.names = sorted(notices)
-        data = [_FOLD[np.frombuffer(notices[name].encode(), dtype=np.uint8)] for name in self.names]
+    def __init__(self, notices: Mapping[str, str | Sequence[str]]):
+        pairs = [(n, t) for n in sorted(notices) for t in ([notices[n]] if isinstance(notices[n], str) else notices[n])]
+        self.names = [name for name, _ in pairs]
+        data = [_FOLD[np.frombuffer(text.encode(), dtype=np.uint8)] for _, text in pairs]
         words = split_words(np.concatenate(data), np.concatenate(([0], np.cumsum([len(d) for d in data]))))
         values = words.hashes()
         self.templates = [values[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         if min(len(t) for t in self.templates) < GRAM_WORDS + WINNOW - 1:
             raise ValueError("a notice is too short to be fingerprinted")
+        self.band = np.clip(words.count // 16, BAND, MOST_BAND)
+        self.least_hits = np.maximum(words.count // WORDS_PER_HIT, 1)
         grams, at = fingerprints(words)
         order = np.argsort(grams, kind="stable")
         self.grams, at = grams[order], at[order]
@@ -116,17 +164,27 @@ class NoticeIndex:
         entry = np.repeat(first[hit] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         start = np.repeat(at[hit], count) - self.place[entry]
         text = np.repeat(np.searchsorted(words.first, at[hit], side="right") - 1, count)
-        places = np.unique(np.stack((self.template[entry], text, start)), axis=1)
+        places = self._places(self.template[entry], text, start)
         values, found = words.hashes(), []
         for template in np.unique(places[0]):
             _, text, start = places[:, places[0] == template]
             low, high = words.first[text], words.first[text + 1]
-            matched, begin, last = align(self.templates[template], values, start, low, high)
+            matched, begin, last = align(self.templates[template], values, start, low, high, int(self.band[template]))
             good = matched >= min_coverage * len(self.templates[template])
             rows = (text, np.full(len(text), template), begin - low, last + 1 - low, matched)
             found += zip(*(column[good].tolist() for column in rows), strict=True)
         return self._best(found)
 
+    def _places(self, template: np.ndarray, text: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The different places (template, text, start) with enough shared fingerprints inside the band."""
+        least, n_texts = start.min(), text.max() + 1
+        width = start.max() - least + 2 * MOST_BAND + 1
+        key = np.sort((template * n_texts + text) * width + start - least)
+        band = self.band[key // width // n_texts]
+        hits = np.searchsorted(key, key + band, side="right") - np.searchsorted(key, key - band)
+        key = np.unique(key[hits >= self.least_hits[key // width // n_texts]])
+        return np.stack((key // width // n_texts, key // width % n_texts, key % width + least))
+
     def _best(self, found: list[tuple]) -> list[tuple]:
         """Of overlapping matches in a text, the one with the most matched words, then the largest coverage."""
         found.sort(key=lambda m: (m[0], -m[4], len(self.templates[m[1]]), m[2], m[1]))
@@ -142,7 +200,7 @@ class NoticeIndex:
 
 
 def find_notices(
-    texts: DataFrame, notices: Mapping[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text",
+    texts: DataFrame, notices: Mapping[str, str | Sequence[str]] | None = None, id_col: str = "doc_id", text_col: str = "text",
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """Find the places in whole texts that hold a license notice, exactly or with small changes.
@@ -151,8 +209,10 @@ def find_notices(
     span among the text's words of letters and digits), matched_words and
     coverage (their share of the template). Texts without a match, null and
     empty ones give no row; repeated rows are reported each. ``notices`` maps
-    names to templates of four words or more.
+    names to one or more templates of four words or more; without it, all
+    ``known_licenses`` are looked for.
     """
+    notices = known_licenses() if notices is None else notices
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = NoticeIndex(notices)

@@ -1,6 +1,6 @@
 """License notices in texts made up for the tests."""
 
-from folio.llm.license_scan import NOTICES, find_notices
+from folio.llm.license_scan import HEADERS, NOTICES, find_notices, known_licenses
 
 
 def test_notices_are_found_with_their_spans(spark):
@@ -25,5 +25,17 @@ def test_changed_words_lower_the_coverage(spark):
     assert row.license == "BSD-3-Clause" and 0.85 < row.coverage < 1
 
 
+def test_headers_and_full_texts_are_told_apart(spark):
+    texts = [(name, text) for name, known in known_licenses().items() for text in known if len(text) < 4000]
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General " \
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your " \
+        "option) any later version."
+    texts += [("GPL-3.0-or-later", "# " + gpl), ("Apache-2.0", HEADERS["Apache-2.0"].replace("this file", "these files"))]
+    rows = [(f"{i} {name}", f"Some words. {text} More.") for i, (name, text) in enumerate(texts)]
+    found = find_notices(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((i, i.split()[1]) for i, _ in rows)
+    assert {"MIT", "ISC", "BSD-2-Clause", "AGPL-3.0-only", "Unlicense"} <= {r.license for r in found}
+
+
 def test_empty_table(spark):
     assert find_notices(spark.createDataFrame([], "doc_id long, text string")).collect() == []
