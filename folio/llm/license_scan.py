@@ -3,7 +3,8 @@
 Templates and texts are compared as lower-case words of letters and digits. The
 templates' winnowed word triples form an inverted index, which every task holds
 (it is as large as the templates). A text's own winnowed triples look up
-candidate places. There the text is aligned with the template, a few words to
+candidate places. In short templates a few changed words can break every triple,
+so these are also looked up by single words, one more than may be missing. There the text is aligned with the template, a few words to
 either side of the diagonal; changed, missing and extra words lower the coverage
 but do not hide the notice. Of overlapping matches the best one counts.
 """
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.word_ids import ragged
 from folio.llm.words import Words, split_words, text_pieces, windows
 
 #: Short notices by SPDX identifier.
@@ -67,6 +69,7 @@ WINNOW = 2  # of so many neighbouring triples at least one is a fingerprint
 BAND = 4  # for short templates; long ones gain and lose more words
 MOST_BAND = 16
 WORDS_PER_HIT = 50  # of a template, for each fingerprint that a candidate must share
+SHORT_WORDS = 16  # templates from this length on keep four words in a row at MIN_COVERAGE
 MIN_COVERAGE = 0.8
 
 _FOLD = np.full(256, 32, dtype=np.uint8)
@@ -135,7 +138,7 @@ def align(template: np.ndarray, text: np.ndarray, start: np.ndarray, low: np.nda
 class NoticeIndex:
     """Inverted index of the templates' fingerprints."""
 
-    def __init__(self, notices: Mapping[str, str | Sequence[str]]):
+    def __init__(self, notices: Mapping[str, str | Sequence[str]], min_coverage: float = MIN_COVERAGE):
         pairs = [(n, t) for n in sorted(notices) for t in ([notices[n]] if isinstance(notices[n], str) else notices[n])]
         self.names = [name for name, _ in pairs]
         data = [_FOLD[np.frombuffer(text.encode(), dtype=np.uint8)] for _, text in pairs]
@@ -146,31 +149,55 @@ class NoticeIndex:
             raise ValueError("a notice is too short to be fingerprinted")
         self.band = np.clip(words.count // 16, BAND, MOST_BAND)
         self.least_hits = np.maximum(words.count // WORDS_PER_HIT, 1)
-        grams, at = fingerprints(words)
-        order = np.argsort(grams, kind="stable")
-        self.grams, at = grams[order], at[order]
-        self.template = np.searchsorted(words.first, at, side="right") - 1
-        self.place = at - words.first[self.template]
+        self.min_coverage = min_coverage
+        # The longest words of short templates: of so many at least one is unchanged in every match.
+        single = [
+            first + np.argsort(first_byte - end_byte, kind="stable")[: int((1 - min_coverage) * n + 1e-9) + 1]
+            for first, n in zip(words.first[:-1], words.count, strict=True)
+            if n < SHORT_WORDS
+            for first_byte, end_byte in [(words.start[first : first + n], words.end[first : first + n])]
+        ]
+        self.triples = self._inverted(words, *fingerprints(words))
+        at = np.concatenate([np.zeros(0, dtype=np.int64), *single])
+        self.singles = self._inverted(words, values[at], at)
 
-    def search(self, data: np.ndarray, offsets: np.ndarray, min_coverage: float) -> list[tuple]:
-        """Matches in the texts: (text, template, first word, end word, matched words)."""
-        words = split_words(_FOLD[data], offsets)
-        grams, at = fingerprints(words)
-        first, end = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, side="right")
+    @staticmethod
+    def _inverted(words: Words, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Sorted keys, and the template and place in it of each."""
+        order = np.argsort(keys, kind="stable")
+        template = np.searchsorted(words.first, at[order], side="right") - 1
+        return keys[order], template, at[order] - words.first[template]
+
+    @staticmethod
+    def _look_up(inverted: tuple[np.ndarray, ...], keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Template, word of the text and start of the template there, for every entry that a key of the text meets."""
+        known, template, place = inverted
+        first, end = np.searchsorted(known, keys), np.searchsorted(known, keys, side="right")
         hit = np.flatnonzero(end > first)
-        if not len(hit):
-            return []
         count = (end - first)[hit]
         entry = np.repeat(first[hit] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        start = np.repeat(at[hit], count) - self.place[entry]
-        text = np.repeat(np.searchsorted(words.first, at[hit], side="right") - 1, count)
-        places = self._places(self.template[entry], text, start)
+        word = np.repeat(at[hit], count)
+        return np.stack((template[entry], word, word - place[entry]))
+
+    def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple]:
+        """Matches in the texts: (text, template, first word, end word, matched words)."""
+        words = split_words(_FOLD[data], offsets)
         values, found = words.hashes(), []
+        hits = self._look_up(self.triples, *fingerprints(words)), self._look_up(self.singles, values, np.arange(len(values)))
+        template, word, start = np.concatenate(hits, axis=1)
+        if not len(template):
+            return []
+        text = np.searchsorted(words.first, word, side="right") - 1
+        places = self._places(template, text, start)
         for template in np.unique(places[0]):
             _, text, start = places[:, places[0] == template]
+            able = self._can_match(template, values, start, words.first[text], words.first[text + 1])
+            text, start = text[able], start[able]
+            if not len(text):
+                continue
             low, high = words.first[text], words.first[text + 1]
             matched, begin, last = align(self.templates[template], values, start, low, high, int(self.band[template]))
-            good = matched >= min_coverage * len(self.templates[template])
+            good = matched >= self.min_coverage * len(self.templates[template])
             rows = (text, np.full(len(text), template), begin - low, last + 1 - low, matched)
             found += zip(*(column[good].tolist() for column in rows), strict=True)
         return self._best(found)
@@ -185,6 +212,15 @@ class NoticeIndex:
         key = np.unique(key[hits >= self.least_hits[key // width // n_texts]])
         return np.stack((key // width // n_texts, key // width % n_texts, key % width + least))
 
+    def _can_match(self, template: int, values: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray):
+        """Places with enough of the template's words around them, in any order. Only these are worth aligning."""
+        size, band = len(self.templates[template]), self.band[template]
+        begin = np.clip(start - band, low, high)
+        length = np.clip(start + size + band, low, high) - begin
+        known = np.concatenate(([0], np.cumsum(np.isin(values[ragged(begin, length)], self.templates[template]))))
+        end = np.cumsum(length)
+        return known[end] - known[end - length] >= self.min_coverage * size
+
     def _best(self, found: list[tuple]) -> list[tuple]:
         """Of overlapping matches in a text, the one with the most matched words, then the largest coverage."""
         found.sort(key=lambda m: (m[0], -m[4], len(self.templates[m[1]]), m[2], m[1]))
@@ -215,10 +251,10 @@ def find_notices(
     notices = known_licenses() if notices is None else notices
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices)
+        index = NoticeIndex(notices, min_coverage)
         for batch in batches:
             for first, _, data, offsets in text_pieces(batch.column(1)):
-                if found := index.search(data, offsets, min_coverage):
+                if found := index.search(data, offsets):
                     text, template, start, end, matched = zip(*found, strict=True)
                     sizes = np.array([len(index.templates[t]) for t in template])
                     yield pa.RecordBatch.from_arrays(

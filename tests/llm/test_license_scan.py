@@ -25,6 +25,12 @@ def test_changed_words_lower_the_coverage(spark):
     assert row.license == "BSD-3-Clause" and 0.85 < row.coverage < 1
 
 
+def test_one_changed_word_does_not_hide_a_short_notice(spark):
+    rows = [(1, "Released under an MIT License"), (2, "Licensed under a CC BY 4.0"), (3, "Released under the old License")]
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [(1, "MIT", 0.8), (2, "CC-BY-4.0", 1), (3, "MIT", 0.8)]
+
+
 def test_headers_and_full_texts_are_told_apart(spark):
     texts = [(name, text) for name, known in known_licenses().items() for text in known if len(text) < 4000]
     gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General " \
