@@ -21,7 +21,7 @@ from folio.llm.words import U64, power_table, span_hashes, split_words, text_pie
 REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MAX_REPEAT_WORDS = 300
+MAX_REPEAT_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 
 _STEP = 0xD6E8FEB86659FD93

@@ -71,6 +71,13 @@ def test_verdicts(spark):
     assert sorted(tuple(r) for r in found) == [(1, False), (2, True), (2, True), (3, False), (4, False), (5, False)]
 
 
+def test_a_passage_pasted_twice_is_rejected_in_a_text_of_ordinary_length(spark):
+    words = [f"w{i}" for i in range(2000)]
+    texts = spark.createDataFrame([(1, " ".join(words + words[:150])), (2, " ".join(words))], "doc_id long, text string")
+    kept = repetition.repetition_figures(texts).where(repetition.keeps_text())
+    assert [r.doc_id for r in kept.collect()] == [r.doc_id for r in repetition.drop_repetitive(texts).collect()] == [2]
+
+
 def test_empty_table_and_clashing_columns(spark):
     texts = spark.createDataFrame([], "n_words string, text string, doc_id string")
     assert repetition.repetition_figures(texts).collect() == []
