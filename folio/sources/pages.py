@@ -76,11 +76,16 @@ class _PlainPdf:
         end = re.compile(rb">>\s*(?:endobj|stream\r?\n)").search(self.data, self.offsets[number])
         return self.data[self.offsets[number] : end.start()], end.end()
 
-    def page_text(self, number: int) -> str:
+    def page_text(self, number: int) -> str | None:
+        """The text of a page, or None if it shows text in a way that is not read here."""
         head, start = self.follow(self.read(number)[0], b"Contents")
         content = self.data[start : start + int(re.search(rb"/Length\s+(\d+)", head)[1])]
         if b"/FlateDecode" in head:
             content = zlib.decompress(content)
+        # Text shown from arrays, hex strings or nested brackets, or by the quote operators.
+        rest = re.sub(rb"\(((?:[^\\()]|\\.)*+)\)(\s*Tj)?", lambda s: b" " if s[2] else b"()", content, flags=re.DOTALL)
+        if re.search(rb"[)>\]]\s*(?:T[jJ]\b|['\"])", rest):
+            return None
         shown = re.finditer(rb"\(((?:[^\\()]|\\.)*+)\)\s*Tj|T\*", content, re.DOTALL)
         return "".join("\n" if s[1] is None else _pdf_string(s[1]) for s in shown)
 
@@ -100,7 +105,7 @@ def plain_pdf_pages(data: bytes) -> list[str | None]:
     """Extractor for simple PDF files, without another package.
 
     It reads files with plain objects and literal strings, as report writers make
-    them; plug in ``pdf_pages`` for others.  A page that cannot be read fails on its own.
+    them; plug in ``pdf_pages`` for others.  A page that cannot be read in full fails on its own.
     """
     pdf = _PlainPdf(data)
     tree, _ = pdf.follow(pdf.follow(pdf.trailer, b"Root")[0], b"Pages")

@@ -30,6 +30,12 @@ def test_pages_in_listed_order():
     assert plain_pdf_pages(make_pdf([PLAIN, PACKED, (b"BT ET", "")], [1, 2, 0])) == ["dose 5 µg", "", "a (b) \\ é\nendobj >>"]
 
 
+def test_pages_with_other_text_operators_fail():
+    shown = [b"[(do) -20 (se)] TJ", b"<646f7365> Tj", b"(dose) '", b"0 0 (dose) \"", b"(a (b) c) Tj"]
+    pages = [(b"BT (first) Tj " + s + b" ET", "") for s in shown]
+    assert plain_pdf_pages(make_pdf([*pages, PLAIN])) == [None] * len(shown) + ["a (b) \\ é\nendobj >>"]
+
+
 def test_failures_stay_with_their_page_or_file(spark):
     whole = make_pdf([PACKED, DAMAGED, PLAIN])
     files = {"ok.pdf": whole, "cut.pdf": whole[:-40], "empty.pdf": b"", "note.pdf": b"plain words"}
