@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from folio.llm import (
     code_search,
+    collocations,
     id_files,
     license_scan,
     near_duplicates,
@@ -45,6 +46,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, with their counts."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"), per_lang=2000)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of every document after mixing the sources: doc_id, source, pass, target_weight and place."""
     return source_mixing.mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "source", "mix.*")
