@@ -25,6 +25,7 @@ from folio.llm import (
     repetition,
     source_mixing,
     substring_dedup,
+    whitening,
 )
 from folio.session import run_dir
 from folio.sources.tables import read_table
@@ -51,6 +52,13 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations.find_collocations(read_table(spark, data_dir, "documents"), per_lang=2000)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened coordinates of every embedding. A deviation that no bigint holds is null."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation AS bigint)")
+    )
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of every document after mixing the sources: doc_id, source, pass, target_weight and place."""
     return source_mixing.mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "source", "mix.*")
