@@ -19,6 +19,7 @@ from folio.llm import (
     collocations,
     id_files,
     license_scan,
+    main_text,
     near_duplicates,
     ordinal_quality,
     piece_encoding,
@@ -59,6 +60,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of every document after mixing the sources: doc_id, source, pass, target_weight and place."""
     return source_mixing.mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "source", "mix.*")
