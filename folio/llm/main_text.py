@@ -62,7 +62,7 @@ class Forest:
         tags = [tag for t in trees for tag in t.tags]
         names = [n for t in trees for n in t.names]
         features = [
-            (tag, f"{'text' if tag == TEXT else 'block'} links {s}", f"{'text' if tag == TEXT else 'block'} size {min(z, 11)}", *n)
+            (tag, f"{'text' if tag == TEXT else 'block'} links {s}", f"{'text' if tag == TEXT else 'block'} size {min(z, 9)}", *n)
             for tag, s, z, n in zip(tags, share, size, names, strict=True)
         ]
         kind = np.array([0 if t == TEXT else 1 if t in PARTS else 2 if t in SECTIONS else 3 for t in tags])

@@ -64,6 +64,7 @@ class _Writer:
     def block(self) -> str:
         return self.rng.choice([
             *[lambda: f"<p>{self.sentences(8)}</p>"] * 6,
+            lambda: f"<p>{self.sentences(60)}</p>",
             lambda: f"<p>{self.words(1, 3)}.</p>",
             lambda: f"<p>{self.words(1, 12)}</p>",
             lambda: f"<h2>{self.words(1, 6)}</h2>",
