@@ -102,7 +102,7 @@ def column_profile(corpus: DataFrame) -> DataFrame:
                     F.struct(
                         F.lit(c).alias("attname"),
                         F.col(f"d_{c}").alias("n_distinct"),
-                        ((F.col("_rows") - F.col(f"n_{c}")) / F.col("_rows")).alias("null_frac"),
+                        F.try_divide(F.col("_rows") - F.col(f"n_{c}"), F.col("_rows")).alias("null_frac"),
                     )
                     for c in PROFILE_COLUMNS
                 ]

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -275,14 +277,76 @@ def dedup_corpus(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.select(*CORPUS_COLUMNS), removed
 
 
-def write_clustered(corpus: DataFrame, path: str, by: tuple[str, ...] = ("source_file", "page_number"), files: int | None = None) -> None:
-    """Write the corpus range-partitioned and sorted by ``by``.
+LAYOUT_COLUMNS = ("source_file", "page_number", "created_at")
+#: Rows whose values place the cell bounds of a clustered layout. They only shape the files.
+LAYOUT_SAMPLE_ROWS = 20_000
+LAYOUT_BITS = 6
 
-    Each output file then covers a narrow range of the layout columns, and its
-    Parquet statistics let file and page filters skip most of the data.  A hot
-    value spans several files because the range split also uses the id.
+
+def _layout_cell(column: str, bounds: list[tuple[object, int]]) -> Column:
+    """The cell of the last of the rising ``bounds`` that a value has reached, found by halving; 0 for null."""
+    if not bounds:
+        return F.lit(0)
+    middle = len(bounds) // 2
+    value, cell = bounds[middle]
+    above = F.lit(cell) if middle + 1 == len(bounds) else F.greatest(F.lit(cell), _layout_cell(column, bounds[middle + 1 :]))
+    return F.when(F.col(column) >= F.lit(value), above).otherwise(_layout_cell(column, bounds[:middle]))
+
+
+def hilbert_place(cells: np.ndarray, bits: int) -> np.ndarray:
+    """Places of cells on a Hilbert curve; ``cells`` has one row of whole numbers below ``2**bits`` for each dimension.
+
+    Cells that follow each other on the curve are neighbours.
+    """
+    x = cells.astype(np.int64)
+    for bit in range(bits - 1, 0, -1):
+        lower = (1 << bit) - 1
+        for row in x:
+            turned = (row >> bit) & 1 == 1
+            swapped = np.where(turned, 0, (x[0] ^ row) & lower)
+            x[0] ^= np.where(turned, lower, swapped)
+            row ^= swapped
+    x = np.bitwise_xor.accumulate(x, axis=0)
+    flips = np.zeros(x.shape[1], dtype=np.int64)
+    for bit in range(bits - 1, 0, -1):
+        flips ^= ((x[-1] >> bit) & 1) * ((1 << bit) - 1)
+    x ^= flips
+    place = np.zeros(x.shape[1], dtype=np.int64)
+    for bit in range(bits - 1, -1, -1):
+        for row in x:
+            place = place << 1 | (row >> bit) & 1
+    return place
+
+
+def curve_position(corpus: DataFrame, by: tuple[str, ...] = LAYOUT_COLUMNS) -> Column:
+    """Place of a row on a Hilbert curve through the columns ``by``, so that near places are near in every column.
+
+    Each column is cut into up to 64 cells with about equal numbers of rows.
+    """
+    sample = corpus.select(*by).orderBy(F.xxhash64("id"), "id").limit(LAYOUT_SAMPLE_ROWS).collect()
+    cells = []
+    for column in by:
+        values = sorted(row[column] for row in sample if row[column] is not None)
+        cuts = range(1, 1 << LAYOUT_BITS)
+        bounds = {values[len(values) * i // len(cuts) - 1]: i for i in cuts} if len(values) >= len(cuts) else {}
+        cells.append(_layout_cell(column, list(bounds.items())))
+
+    @F.pandas_udf("bigint")
+    def place(*columns: pd.Series) -> pd.Series:
+        return pd.Series(hilbert_place(np.stack([c.to_numpy() for c in columns]), LAYOUT_BITS))
+
+    return place(*cells)
+
+
+def write_clustered(corpus: DataFrame, path: str, by: tuple[str, ...] = LAYOUT_COLUMNS, files: int | None = None) -> None:
+    """Write the corpus along a space-filling curve through the columns ``by``.
+
+    Each output file then covers a narrow range of every layout column, and its
+    Parquet statistics let a filter on any one of them skip most of the data. A
+    hot value spans several files because the other columns and the id split it.
     """
     n = files or partitions_by_size(corpus)
-    keys = [*by, "id"]
-    laid = corpus.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("errorifexists").parquet(path)
+    placed = corpus.withColumn("_place", curve_position(corpus, by))
+    keys = ["_place", *by, "id"]
+    laid = placed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid.drop("_place").write.mode("errorifexists").parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def ivf_assign(spark: SparkSession, corpus_df: DataFrame, centroids: DataFrame,
     pieces = -(-tasks // max(len(list_ids), 1))
     placed = assigned.repartition(tasks, "list_id", F.pmod(F.xxhash64("id"), F.lit(pieces)))
     placed.write.mode("errorifexists").partitionBy("list_id").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(assigned.schema).parquet(out)
 
 
 def ivf_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +121,41 @@ def ivf_search(
     return search.vector_search(rows, q, similarity_threshold, max_results)
 
 
+def ivf_build(corpus_df: DataFrame, trained: DataFrame, out: str) -> DataFrame:
+    """Write the corpus as an index over trained centroids: a folder for each branch, rows in order of their list.
+
+    There may be any number of lists, as a list needs no folder of its own.
+    """
+    assigned = ivf.assign_by_tree(corpus_df, ivf.load_tree(trained))
+    tasks = partitions_by_size(corpus_df)
+    laid = assigned.repartitionByRange(tasks, "branch_id", "list_id", "id").sortWithinPartitions("branch_id", "list_id", "id")
+    laid.write.mode("errorifexists").partitionBy("branch_id").parquet(out)
+    return corpus_df.sparkSession.read.schema(assigned.schema).parquet(out)
+
+
+def ivf_tree_search(
+    index: DataFrame, trained: DataFrame, q: list[float], probes: int, similarity_threshold: float = 0.7, max_results: int = 10
+) -> DataFrame:
+    """Vector search in the ``probes`` lists nearest ``q`` of an index over trained centroids.
+
+    Only the folders of their branches are opened, and in these only the row groups that hold the lists.
+    """
+    tree = ivf.load_tree(trained)
+    probed = ivf.probe_lists(q, np.arange(len(tree.centroids)), tree.centroids, probes)
+    branches = {int(b) for b in np.searchsorted(tree.first, probed, side="right") - 1}
+    rows = index.where(F.col("branch_id").isin(*branches) & F.col("list_id").isin(*probed))
+    return search.vector_search(rows, q, similarity_threshold, max_results)
+
+
+def trained_index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train lists on the corpus, build the index over them and search a tenth of the lists."""
+    c, out = corpus(spark, data_dir), run_dir(spark, "ivf-trained")
+    ivf_train(c).write.parquet(f"{out}/centroids")
+    trained = spark.read.parquet(f"{out}/centroids")
+    index = ivf_build(c, trained, f"{out}/index")
+    return ivf_tree_search(index, trained, probe_vector(c), max(1, trained.count() // 10))
+
+
 def ivf_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = corpus(spark, data_dir)
     cents = _centroids(spark, data_dir)
@@ -211,13 +248,19 @@ def ivf_centroid_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ivf_train(corpus_df: DataFrame, lists: int | None = None, rounds: int = 10, dim: int = DIM) -> DataFrame:
-    """Fresh centroids learned from the corpus; the list count follows the table size unless given."""
+    """Fresh centroids learned from the corpus; the list count follows the table size unless given.
+
+    Columns: list_id, centroid, branch_id (centroids of a branch are near each other
+    and have consecutive list_ids) and n_members. An empty corpus gives no rows.
+    """
+    spark, schema = corpus_df.sparkSession, "list_id int, centroid array<float>, branch_id int, n_members bigint"
     n = corpus_df.where(ivf.usable(F.col("embedding"), dim)).count()
-    k = lists or ivf.advised_lists(n)
-    seeds = ivf.seed_centroids(corpus_df, k, dim)
-    list_ids, cents = ivf.load_centroids(seeds)
-    _, _, table = ivf.refine_centroids(corpus_df, list_ids, cents, rounds)
-    return table
+    if not n:
+        return spark.createDataFrame([], schema)
+    tree, members = ivf.train_tree(corpus_df, lists or ivf.advised_lists(n), dim, rounds)
+    branch = np.repeat(np.arange(len(tree.branches)), np.diff(tree.first))
+    columns = {"list_id": np.arange(len(members)), "centroid": list(tree.centroids), "branch_id": branch, "n_members": members}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def ivf_train_job(spark: SparkSession, data_dir: str) -> DataFrame:

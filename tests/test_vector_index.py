@@ -61,3 +61,50 @@ def test_similarity_join_equals_brute_force(spark, sf001):
         if abs(sims[i, j] - 0.9) <= 1e-6
     }
     assert want <= got <= want | borderline
+
+
+def test_a_tree_of_many_lists_stays_near_the_full_comparison():
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((300, 16))
+    centroids = centres[rng.integers(0, 300, 70_000)] + 0.4 * rng.standard_normal((70_000, 16))
+    tree = ivf.CentroidTree.over(centroids)
+    sizes = np.diff(tree.first)
+    assert sizes.sum() == 70_000 and len(sizes) + sizes.max() <= 5 * 70_000**0.5
+    vectors = centroids[rng.integers(0, 70_000, 2000)] + 0.1 * rng.standard_normal((2000, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = (unit * tree.centroids[tree.nearest(vectors)]).sum(axis=1)
+    best = np.concatenate([(part @ tree.centroids.T).max(axis=1) for part in np.array_split(unit, 10)])
+    assert (found <= best + 1e-5).all()
+    assert (found >= best - 1e-5).mean() > 0.6 and (best - found).mean() < 0.02
+
+
+def test_trained_lists_fit_their_members(spark, sf001):
+    corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
+    table = index_jobs.ivf_train(corpus, lists=40, rounds=6).toPandas().sort_values("list_id")
+    _, mat = _vectors(corpus)
+    unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+    trained = np.stack(table.centroid)
+    assert table.n_members.sum() == len(mat) and table.branch_id.is_monotonic_increasing
+    assert np.allclose(np.linalg.norm(trained, axis=1), 1, atol=1e-5)
+    start = np.stack([r.centroid for r in ivf.seed_centroids(corpus, 40, 32).collect()])
+    assert (unit @ trained.T).max(axis=1).mean() > (unit @ start.T).max(axis=1).mean()
+    assert index_jobs.ivf_train(corpus.limit(0)).collect() == []
+
+
+def test_assigning_an_empty_corpus(spark, sf001, scratch):
+    corpus, cents = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("corpus", "ivf_centroids"))
+    index = index_jobs.ivf_assign(spark, corpus.limit(0), cents, f"{scratch}/index")
+    assert index.select("id", "list_id").collect() == []
+
+
+def test_search_over_trained_lists(spark, sf001, scratch):
+    corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
+    trained = index_jobs.ivf_train(corpus, lists=40, rounds=3).cache()
+    index = index_jobs.ivf_build(corpus, trained, f"{scratch}/index")
+    counts = {r.list_id: r["count"] for r in index.groupBy("list_id").count().collect()}
+    assert sum(counts.values()) == len(_vectors(corpus)[0])
+    q = [float(x) for x in corpus.where(F.col("embedding").isNotNull()).orderBy("id").head()["embedding"]]
+    exact = search.vector_search(corpus, q, 0.2, 25).collect()
+    assert index_jobs.ivf_tree_search(index, trained, q, 40, 0.2, 25).collect() == exact
+    few = index_jobs.ivf_tree_search(index, trained, q, 4, 0.2, 25).collect()
+    assert few[0] == exact[0] and {r.id for r in few if r.similarity >= exact[-1].similarity} <= {r.id for r in exact}
