@@ -46,11 +46,12 @@ def postings_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postings_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-word keyword search answered from freshly written postings."""
+    """The two-word keyword search answered from freshly written postings and their rank bounds."""
     c = corpus(spark, data_dir)
-    out = f"{run_dir(spark, 'postings')}/postings"
-    postings.write_postings(postings.build_postings(c), out)
-    return postings.postings_search(spark.read.parquet(out), c, TWO_WORD_QUERY, 10, 150)
+    out = run_dir(spark, "ranked-postings")
+    postings.write_ranked_postings(postings.build_postings(c), out)
+    found, bounds = spark.read.parquet(f"{out}/postings"), spark.read.parquet(f"{out}/bounds")
+    return postings.postings_search(found, c, TWO_WORD_QUERY, 10, 150, bounds)
 
 
 def batch_search(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import batch, postings, search, sql_functions
 
@@ -78,6 +79,31 @@ def test_postings_search_equals_text_search(corpus):
         assert [tuple(r) for r in a] == [tuple(r) for r in b], q
 
 
+def test_ranked_postings_read_few_blocks(spark, scratch):
+    often = F.when(F.col("id") % 1999 == 7, F.repeat(F.lit("red fox "), 5)).when(F.col("id") % 3 == 0, "red dog and fox")
+    rows = spark.range(20_000).select(
+        "id", often.otherwise("one fox").alias("text"), F.lit(1).alias("page_number"), F.lit("f.pdf").alias("source_file")
+    )
+    postings.write_ranked_postings(postings.build_postings(rows), scratch)
+    post, bounds = (spark.read.parquet(f"{scratch}/{t}") for t in ("postings", "bounds"))
+    for q, k, blocks in (("fox", 5, 11), ("red fox", 5, 11), ("red fox", 30, 79), ("dog", 3, 79), ("fox bird", 3, 0), ("the", 3, 0)):
+        expected = search.text_search(rows, q, k).collect()
+        assert postings.postings_search(post, rows, q, k, bounds=bounds).collect() == expected, (q, k)
+        terms = search.analyse_query(spark, q)
+        read = postings.promising_postings(post, bounds, terms, k).select("block").distinct().count() if terms else 0
+        assert read <= blocks, (q, k)
+
+
+def test_ranked_postings_of_a_corpus(spark, sf001, scratch, monkeypatch):
+    corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
+    postings.write_ranked_postings(postings.build_postings(corpus), scratch)
+    post, bounds = (spark.read.parquet(f"{scratch}/{t}") for t in ("postings", "bounds"))
+    for listed in (2000, 0):
+        monkeypatch.setattr(postings, "MOST_LISTED_BLOCKS", listed)
+        for q in ("infant", "infant feeding"):
+            assert postings.postings_search(post, corpus, q, bounds=bounds).collect() == search.text_search(corpus, q).collect()
+
+
 def test_sql_vector_search(spark, corpus):
     sql_functions.register(spark, corpus)
     positional = spark.sql("SELECT * FROM vector_search(array(1F, 0F, 0F))").collect()
