@@ -74,16 +74,27 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def graded_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is selected.
 
-    The labels give the grades: 0 toxic, 1 poor, 2 good. The model is fitted on
-    at most ``ordinal_quality.MAX_TRAINING_ROWS`` of them.
+    The labels give the grades: 0 toxic, 1 poor, 2 good; a label that leaves the
+    grade open is not used. The model is fitted on at most
+    ``ordinal_quality.MAX_TRAINING_ROWS`` of them. If they hold fewer than two
+    grades, documents get no grade and none is selected.
     """
     documents = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select(
-        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade")
-    )
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinal_quality.MAX_TRAINING_ROWS)
-    model = ordinal_quality.fit(documents.join(F.broadcast(sample), "doc_id"))
-    return ordinal_quality.grade_texts(documents, model).withColumn("selected", ordinal_quality.selected())
+    return select_by_grade(documents, read_table(spark, data_dir, "labels"))
+
+
+def select_by_grade(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    toxic, quality = F.col("toxic"), F.col("quality")
+    grade = F.when(toxic == 1, 0).when((toxic == 0) & (quality == 0), 1).when((toxic == 0) & (quality == 1), 2)
+    graded = labels.select("doc_id", grade.alias("grade")).dropna()
+    sample = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinal_quality.MAX_TRAINING_ROWS)
+    texts = documents.select("doc_id", "text")
+    try:
+        model = ordinal_quality.fit(texts.join(F.broadcast(sample), "doc_id"))
+    except ordinal_quality.TooFewGrades:
+        none = F.lit(None).cast("double")
+        return texts.select("doc_id", none.alias("expected_grade"), none.alias("tail_probability"), F.lit(False).alias("selected"))
+    return ordinal_quality.grade_texts(texts, model).withColumn("selected", ordinal_quality.selected())
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

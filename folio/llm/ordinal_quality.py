@@ -62,6 +62,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+class TooFewGrades(ValueError):
+    """The labelled texts hold fewer than two grades, so there is nothing to tell apart."""
+
+
 @dataclass
 class OrdinalModel:
     feature: np.ndarray  # hashed features with a weight, sorted
@@ -122,7 +126,7 @@ def fit(graded: DataFrame, text_col: str = "text", grade_col: str = "grade") ->
 
     Of more than ``MAX_TRAINING_ROWS`` rows, those with the smallest hash of the
     text take part. Rows without a text or a grade are left out. Raises
-    ValueError if fewer than two grades are left.
+    TooFewGrades if fewer than two grades are left. Other columns are not read.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +143,7 @@ def fit(graded: DataFrame, text_col: str = "text", grade_col: str = "grade") ->
     found = sample.mapInArrow(hashed, "f array<bigint>, grade int").toArrow()
     grade = found.column("grade").to_numpy().astype(np.int64)
     if len(np.unique(grade)) < 2:
-        raise ValueError("the labelled texts hold fewer than two grades")
+        raise TooFewGrades("the labelled texts hold fewer than two grades")
     lists = found.column("f").combine_chunks()
     text = np.repeat(np.arange(len(grade)), lists.value_lengths().to_numpy())
     return fit_rows(text, lists.flatten().to_numpy().astype(U64), grade)
@@ -149,6 +153,7 @@ def grade_texts(texts: DataFrame, model: OrdinalModel, id_col: str = "doc_id", t
     """Grade every whole text: ``id_col``, expected_grade and tail_probability, that of the highest grade.
 
     Null and empty texts are graded by their shape alone. Repeated rows are graded each.
+    A long text is read whole, which takes some 60 times its size in memory. Other columns are not read.
     """
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

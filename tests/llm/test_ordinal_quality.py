@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from folio.llm.jobs import select_by_grade
 from folio.llm.ordinal_quality import fit, grade_texts, selected
 
 
@@ -32,3 +33,15 @@ def test_odd_rows(spark):
     assert grade_texts(texts.limit(0), model).collect() == []
     with pytest.raises(ValueError):
         fit(spark.createDataFrame([("a", 1)], "text string, grade int"))
+
+
+def test_labels_without_a_grade(spark):
+    texts = [(i, "good words here" if i % 2 else "bad words here", "x") for i in range(40)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, grade string")
+    kind = "doc_id long, quality int, toxic int"
+    labels = [(i, i % 2, 0) for i in range(30)] + [(30, None, 0), (32, 1, None), (None, 1, 0), (34, None, None)]
+    chosen = {r.doc_id for r in select_by_grade(documents, spark.createDataFrame(labels, kind)).collect() if r.selected}
+    assert chosen == {i for i in range(40) if i % 2}
+    none = select_by_grade(documents, spark.createDataFrame([], kind))
+    assert {tuple(r)[1:] for r in none.collect()} == {(None, None, False)} and none.count() == 40
+    assert select_by_grade(documents.limit(0), spark.createDataFrame(labels, kind)).collect() == []
