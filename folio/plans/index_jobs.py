@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions import text as textfn
-from folio.operators import batch, postings, search, sql_functions, vector_index as ivf
+from folio.operators import batch, postings, search, sql_functions, vector_codes, vector_index as ivf
 from folio.operators.ordering import partitions_by_size
 from folio.operators.similarity_join import similar_pairs
 from folio.plans.common import DIM, TWO_WORD_QUERY, corpus, probe_vector
@@ -122,30 +122,53 @@ def ivf_search(
     return search.vector_search(rows, q, similarity_threshold, max_results)
 
 
-def ivf_build(corpus_df: DataFrame, trained: DataFrame, out: str) -> DataFrame:
+def ivf_build(corpus_df: DataFrame, trained: DataFrame, out: str, book: vector_codes.Codebook | None = None) -> DataFrame:
     """Write the corpus as an index over trained centroids: a folder for each branch, rows in order of their list.
 
-    There may be any number of lists, as a list needs no folder of its own.
+    There may be any number of lists, as a list needs no folder of its own. With
+    a codebook, codes are stored in place of the vectors.
     """
     assigned = ivf.assign_by_tree(corpus_df, ivf.load_tree(trained))
+    if book is not None:
+        assigned = vector_codes.encode_vectors(assigned, book)
     tasks = partitions_by_size(corpus_df)
     laid = assigned.repartitionByRange(tasks, "branch_id", "list_id", "id").sortWithinPartitions("branch_id", "list_id", "id")
     laid.write.mode("errorifexists").partitionBy("branch_id").parquet(out)
     return corpus_df.sparkSession.read.schema(assigned.schema).parquet(out)
 
 
+def _probed_rows(index: DataFrame, trained: DataFrame, q: list[float], probes: int) -> DataFrame:
+    """Rows of the ``probes`` lists nearest ``q``: only their branches' folders and their own row groups are read."""
+    tree = ivf.load_tree(trained)
+    probed = ivf.probe_lists(q, np.arange(len(tree.centroids)), tree.centroids, probes)
+    branches = {int(b) for b in np.searchsorted(tree.first, probed, side="right") - 1}
+    return index.where(F.col("branch_id").isin(*branches) & F.col("list_id").isin(*probed))
+
+
 def ivf_tree_search(
     index: DataFrame, trained: DataFrame, q: list[float], probes: int, similarity_threshold: float = 0.7, max_results: int = 10
 ) -> DataFrame:
-    """Vector search in the ``probes`` lists nearest ``q`` of an index over trained centroids.
+    """Vector search in the ``probes`` lists nearest ``q`` of an index over trained centroids."""
+    return search.vector_search(_probed_rows(index, trained, q, probes), q, similarity_threshold, max_results)
 
-    Only the folders of their branches are opened, and in these only the row groups that hold the lists.
-    """
-    tree = ivf.load_tree(trained)
-    probed = ivf.probe_lists(q, np.arange(len(tree.centroids)), tree.centroids, probes)
-    branches = {int(b) for b in np.searchsorted(tree.first, probed, side="right") - 1}
-    rows = index.where(F.col("branch_id").isin(*branches) & F.col("list_id").isin(*probed))
-    return search.vector_search(rows, q, similarity_threshold, max_results)
+
+def ivf_coded_search(
+    codes: DataFrame, trained: DataFrame, corpus_df: DataFrame, book: vector_codes.Codebook, q: list[float], probes: int,
+    similarity_threshold: float = 0.7, max_results: int = 10,
+) -> DataFrame:
+    """``ivf_tree_search`` over an index of codes: the probed lists hold a few bytes for each vector."""
+    return vector_codes.coded_search(_probed_rows(codes, trained, q, probes), corpus_df, book, q, similarity_threshold, max_results)
+
+
+def coded_index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train lists and codes on the corpus, index the codes by list and search a tenth of the lists."""
+    c, out = corpus(spark, data_dir), run_dir(spark, "ivf-coded")
+    probe = probe_vector(c)
+    ivf_train(c).write.parquet(f"{out}/centroids")
+    trained = spark.read.parquet(f"{out}/centroids")
+    book = vector_codes.learn_codebook(c, DIM)
+    codes = ivf_build(c.select("id", "embedding"), trained, f"{out}/codes", book)
+    return ivf_coded_search(codes, trained, c, book, probe, max(1, trained.count() // 10))
 
 
 def trained_index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
