@@ -35,6 +35,54 @@ def source_stats(corpus: DataFrame) -> DataFrame:
     )
 
 
+def source_totals(corpus: DataFrame) -> DataFrame:
+    """``source_stats`` in a form that changes can be added to: the text length as a sum."""
+    return corpus.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("record_count"), F.sum(F.length("text").cast("bigint")).alias("text_chars"),
+        F.min("page_number").alias("min_page"), F.max("page_number").alias("max_page"),
+    )
+
+
+def refreshed_totals(totals: DataFrame, before: DataFrame, after: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``source_totals`` after a merge that replaced the rows ``before`` with the rows ``after``.
+
+    Counts and lengths follow from these rows alone. Of the merged ``corpus``, only
+    the pages of files that lost their first or last page are read.
+    """
+    moved = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    gone, come = (F.when(F.col("sign") == s, F.col("page_number")) for s in (-1, 1))
+    delta = moved.groupBy(F.col("source_file").alias("file")).agg(
+        F.sum("sign").alias("rows"), F.sum(F.col("sign") * F.length("text")).alias("chars"),
+        F.min(gone).alias("low_gone"), F.max(gone).alias("high_gone"), F.min(come).alias("low"), F.max(come).alias("high"),
+    )
+    both = totals.join(delta, totals["source_file"].eqNullSafe(delta["file"]), "full")
+    lost = (F.col("low_gone") <= F.col("min_page")) | (F.col("high_gone") >= F.col("max_page"))
+    summed = both.select(
+        F.coalesce("source_file", "file").alias("source_file"),
+        (F.coalesce("record_count", F.lit(0)) + F.coalesce("rows", F.lit(0))).alias("record_count"),
+        (F.coalesce("text_chars", F.lit(0)) + F.coalesce("chars", F.lit(0))).alias("text_chars"),
+        F.least("min_page", "low").alias("min_page"),
+        F.greatest("max_page", "high").alias("max_page"),
+        F.coalesce(lost, F.lit(False)).alias("lost"),
+    ).where("record_count > 0")
+    again = summed.where("lost").select(F.col("source_file").alias("file"))
+    pages = corpus.select("source_file", "page_number")
+    found = pages.join(again, pages["source_file"].eqNullSafe(again["file"]), "left_semi").groupBy("source_file").agg(
+        F.min("page_number").alias("low"), F.max("page_number").alias("high")
+    ).withColumnRenamed("source_file", "file")
+    return summed.join(found, F.col("lost") & summed["source_file"].eqNullSafe(found["file"]), "left").select(
+        "source_file", "record_count", "text_chars",
+        F.when(F.col("lost"), F.col("low")).otherwise(F.col("min_page")).alias("min_page"),
+        F.when(F.col("lost"), F.col("high")).otherwise(F.col("max_page")).alias("max_page"),
+    )
+
+
+def stats_of_totals(totals: DataFrame) -> DataFrame:
+    """The columns of ``source_stats`` from ``source_totals``."""
+    mean = F.col("text_chars").cast("double") / F.col("record_count")
+    return totals.select("source_file", "record_count", "min_page", "max_page", mean.alias("avg_text_length"))
+
+
 def embedding_coverage(corpus: DataFrame) -> DataFrame:
     """Rows with and without a vector; a zero vector counts as present."""
     agg = corpus.agg(F.count(F.lit(1)).alias("total_records"), F.count("embedding").alias("records_with_embeddings"))

@@ -72,7 +72,7 @@ def bytes_under(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(jpath).getLength())
 
 
-def write_snapshot(df: DataFrame, table_root: str, mode_fmt: str = "parquet") -> str:
+def write_snapshot(df: DataFrame, table_root: str, mode_fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new snapshot folder of ``table_root`` and publish it.
 
     A snapshot is published by an empty marker file whose name holds its number
@@ -81,7 +81,7 @@ def write_snapshot(df: DataFrame, table_root: str, mode_fmt: str = "parquet") ->
     """
     spark, root = df.sparkSession, table_root.rstrip("/")
     name = f"snapshot-{uuid.uuid4().hex}"
-    df.write.format(mode_fmt).mode("errorifexists").save(f"{root}/{name}")
+    df.write.format(mode_fmt).mode("errorifexists").partitionBy(*partition_by).save(f"{root}/{name}")
     markers = _snapshot_markers(spark, root)
     number = int(markers[-1].partition(".")[0]) + 1 if markers else 1
     fs, marker = hadoop_fs(spark, f"{root}/_published/{number:012d}.{name}")
@@ -95,8 +95,12 @@ def _snapshot_markers(spark: SparkSession, root: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
+def published_snapshots(spark: SparkSession, table_root: str) -> list[str]:
+    """The folders of all published snapshots of ``table_root``, oldest first."""
+    root = table_root.rstrip("/")
+    return [f"{root}/{marker.partition('.')[2]}" for marker in _snapshot_markers(spark, root)]
+
+
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """The folder of the snapshot of ``table_root`` published last, if any."""
-    root = table_root.rstrip("/")
-    markers = _snapshot_markers(spark, root)
-    return f"{root}/{markers[-1].partition('.')[2]}" if markers else None
+    return next(reversed(published_snapshots(spark, table_root)), None)
