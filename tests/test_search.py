@@ -154,3 +154,14 @@ def test_batch_search_equals_single_searches(spark, corpus):
         8: "no_terms",
         9: "zero_vector",
     }
+
+
+def test_common_words_do_not_pair_chunks_with_requests(spark):
+    """Specs meet chunks through their rare terms, and hybrid ones also through all but the commonest."""
+    present = spark.createDataFrame([(i, "common") for i in range(9)] + [(1, "rare"), (1, "mid"), (2, "mid")], "id long, lexeme string")
+    terms = [("a", 2, True, ("common", "rare")), ("b", 3, False, ("common", "mid", "rare")), ("c", 1, True, ("common",)),
+             ("d", 2, True, ("common", "absent")), ("e", 1, False, ("mid",))]
+    spec_terms = spark.createDataFrame([(k, n, e, t) for k, n, e, ts in terms for t in ts], "qkey string, n int, all_needed boolean, lexeme string")
+    assert sorted(tuple(r) for r in batch.leading_terms(spec_terms, present).collect()) == [
+        ("a", "rare"), ("b", "mid"), ("b", "rare"), ("c", "common"), ("d", "absent"), ("e", "mid"),
+    ]
