@@ -264,6 +264,28 @@ def approx_vector_topk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_vector_topk(corpus(spark, data_dir), _requests(spark, data_dir))
 
 
+THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def similarity_threshold_report(corpus_df: DataFrame, requests: DataFrame, thresholds=THRESHOLDS, dim: int = DIM) -> DataFrame:
+    """How many chunks logged vector requests would find at several thresholds, to choose a default.
+
+    Columns: threshold, n_requests, n_unanswered, mean_results and median_results.
+    The requests' own thresholds and limits play no part.
+    """
+    counts = batch.similarity_counts(corpus_df, vector_requests(requests, dim), thresholds, dim)
+    figures = counts.groupBy("threshold").agg(
+        F.count("*").alias("n_requests"), F.count_if(F.col("results") == 0).alias("n_unanswered"),
+        F.avg("results").alias("mean_results"), F.median("results").alias("median_results"),
+    )
+    every = corpus_df.sparkSession.createDataFrame([(float(t),) for t in thresholds], "threshold double")
+    return every.join(figures, "threshold", "left").fillna(0, ["n_requests", "n_unanswered"])
+
+
+def similarity_threshold_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity_threshold_report(corpus(spark, data_dir), _requests(spark, data_dir))
+
+
 def ivf_centroid_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of assignment and averaging from the stored initial centroids."""
     list_ids, cents = ivf.load_centroids(_centroids(spark, data_dir))

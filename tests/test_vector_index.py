@@ -108,3 +108,21 @@ def test_search_over_trained_lists(spark, sf001, scratch):
     assert index_jobs.ivf_tree_search(index, trained, q, 40, 0.2, 25).collect() == exact
     few = index_jobs.ivf_tree_search(index, trained, q, 4, 0.2, 25).collect()
     assert few[0] == exact[0] and {r.id for r in few if r.similarity >= exact[-1].similarity} <= {r.id for r in exact}
+
+
+def test_threshold_report(spark):
+    corpus = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [0.8, 0.6]), (3, [0.0, 2.0]), (4, None), (5, [0.0, 0.0])], "id long, embedding array<float>"
+    )
+    kind = (
+        "request_id bigint, mode string, search_text string, query_embedding array<float>, similarity_threshold double, "
+        "max_results int, text_weight double, vector_weight double"
+    )
+    asked = [(1, "vector", [3.0, 0.0]), (2, "vector", [-1.0, 0.0]), (3, "vector", [3.0, 0.0]), (4, "text", [1.0, 0.0]), (5, "vector", None)]
+    requests = spark.createDataFrame([(i, m, None, q, None, 1, None, None) for i, m, q in asked], kind)
+    report = index_jobs.similarity_threshold_report(corpus, requests, (0.5, 0.9), 2)
+    assert sorted(tuple(r) for r in report.collect()) == [(0.5, 3, 1, 4 / 3, 2.0), (0.9, 3, 1, 2 / 3, 1.0)]
+    none = index_jobs.similarity_threshold_report(corpus, requests.limit(0), (0.5,), 2)
+    assert [tuple(r) for r in none.collect()] == [(0.5, 0, 0, None, None)]
+    lonely = index_jobs.similarity_threshold_report(corpus.limit(0), requests, (0.5,), 2)
+    assert [tuple(r) for r in lonely.collect()] == [(0.5, 3, 3, 0.0, 0.0)]
