@@ -112,6 +112,9 @@ def _rank_correlation(corpus: DataFrame, column: str) -> DataFrame:
     1 - 6 * sum(d^2) / (m * (m^2 - 1)) with d the difference of a row's ranks.
     """
     rows = corpus.where(F.col(column).isNotNull()).select("id", F.col(column).alias("v"))
+    if column == "id":  # both ranks are the same
+        agreed = F.when(F.count("id") >= 2, F.lit(1.0))
+        return rows.agg(agreed.alias("correlation")).select(F.lit(column).alias("attname"), "correlation")
     by_value = global_row_number(rows, ["v", "id"], name="r_value").select("id", "r_value")
     by_id = global_row_number(rows.select("id"), ["id"], name="r_id")
     d = by_value.join(by_id, "id").select(((F.col("r_value") - F.col("r_id")).cast("double") ** 2).alias("d2"))
@@ -137,8 +140,11 @@ def column_statistics(corpus: DataFrame) -> DataFrame:
 
 
 def column_profile(corpus: DataFrame) -> DataFrame:
-    """Per scalar column: distinct non-null values, null share and order correlation with id."""
-    counts = corpus.agg(
+    """Per scalar column: distinct non-null values, null share and order correlation with id.
+
+    Texts are told apart by their SHA-256, so that counting shuffles no whole texts.
+    """
+    counts = corpus.select(*PROFILE_COLUMNS).withColumn("text", F.unhex(F.sha2("text", 256))).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_distinct(c).alias(f"d_{c}") for c in PROFILE_COLUMNS],
         *[F.count(c).alias(f"n_{c}") for c in PROFILE_COLUMNS],
