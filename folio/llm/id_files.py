@@ -9,7 +9,8 @@ blocks, and ``before`` the number of ids in earlier blocks of the same part.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,51 @@ BLOCKS = (
     "part int, block int, before bigint, n_ids bigint, "
     "doc_ids array<bigint>, lengths array<bigint>, payload binary"
 )
+PUNCTUATION = ".,;:!?"
 _loaded: dict[str, tuple[WordIds, int]] = {}
 
 
+def piece_encoder(tokenizer, most_pieces: int = 400_000) -> Callable[[str], list[int]]:
+    """Encode one word at a time, most of them by the tokenizer's merge model alone.
+
+    Normalising and splitting take most of the library's time for a short word.
+    European letters, with or without punctuation after them, need neither: the
+    tokenizer itself tells once what it makes of each letter. Other words, and
+    all words of a tokenizer that splits letters otherwise, take the whole way.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def whole(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    if tokenizer.pre_tokenizer is None or pieces("ab" + PUNCTUATION) != ["ab", PUNCTUATION]:
+        return whole
+    letters = {code: pieces(chr(code)) for code in range(ord("A"), 0x530) if chr(code).isalpha()}
+    letters = {code: made[0] for code, made in letters.items() if len(made) == 1}
+    simple = re.compile(f"([{''.join(map(chr, letters))}]+)([{PUNCTUATION}]*)").fullmatch
+    known: dict[str, list[int]] = {}
+    model = tokenizer.model
+
+    def merged(piece: str) -> list[int]:
+        if piece not in known:
+            if len(known) > most_pieces:
+                known.clear()
+            known[piece] = [token.id for token in model.tokenize(piece)]
+        return known[piece]
+
+    def encode(word: str) -> list[int]:
+        match = simple(word)
+        if match is None:
+            return whole(word)
+        ids = merged(match[1].translate(letters))
+        return ids + merged(match[2]) if match[2] else ids
+
+    return encode
+
+
 def load_tokenizer(tokenizer_file: str) -> tuple[WordIds, int]:
     """Ids of separate words and the size of the vocabulary, loaded once for each Python worker.
 
@@ -45,8 +88,10 @@ def load_tokenizer(tokenizer_file: str) -> tuple[WordIds, int]:
         if ids[0] != ids[1] + ids[2] + ids[3]:
             raise ValueError("this tokenizer does not encode words independently")
 
+        encode_word = piece_encoder(tokenizer)
+
         def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = [tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in words]
+            found = [encode_word(w.decode()) for w in words]
             return np.array([i for ids in found for i in ids], dtype=np.int32), np.array([len(ids) for ids in found])
 
         _loaded[tokenizer_file] = WordIds(encode), tokenizer.get_vocab_size()

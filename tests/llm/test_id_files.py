@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from folio.llm.id_coder import decode_block, encode_block
-from folio.llm.id_files import TOKENIZER_FILE, read_id_files, write_id_files
+from folio.llm.id_files import TOKENIZER_FILE, piece_encoder, read_id_files, write_id_files
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
 
@@ -32,6 +32,15 @@ def test_damage_is_noticed():
             decode_block(broken)
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no word tokenizer")
+def test_words_encoded_piecewise_get_the_ids_of_the_whole_way():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encode = piece_encoder(tokenizer, most_pieces=3)
+    words = "Été STRASSE Straße ΟΔΟΣ, Ǆ İstanbul ŉ e\u0301t\u0301, o\u0338. don't we'll 're. a.b a.,b end...' ?! Привет! ſ 12, x2 ª"
+    for word in words.split() * 2 + ["", "a\u0338", "한국어.", "<|endoftext|>", "=\u0338", ".\u0338"]:
+        assert encode(word) == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no word tokenizer")
 def test_files_hold_all_texts_in_order(spark, scratch, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
