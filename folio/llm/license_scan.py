@@ -71,6 +71,7 @@ MOST_BAND = 16
 WORDS_PER_HIT = 50  # of a template, for each fingerprint that a candidate must share
 SHORT_WORDS = 16  # templates from this length on keep four words in a row at MIN_COVERAGE
 MIN_COVERAGE = 0.8
+ALIGNED_CELLS = 1 << 21  # words of templates times places near the diagonal that are aligned at once
 
 _FOLD = np.full(256, 32, dtype=np.uint8)
 _FOLD[128:] = np.arange(128, 256)
@@ -107,32 +108,70 @@ def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams[chosen], at[chosen]
 
 
-def align(template: np.ndarray, text: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, band: int):
+def align(
+    template: np.ndarray, text: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, band: int, most_missing: int
+) -> np.ndarray:
     """Align ``template`` with the text from each ``start`` on, at most ``band`` words off.
 
-    The words of place i lie in ``text[low[i]:high[i]]``. Returns the matched
-    words and the first and last of them (index into ``text``) for each place.
+    The words of place i lie in ``text[low[i]:high[i]]``. A changed or missing
+    word of the template costs 5, an extra word of the text 1. Returns the
+    matched words and the first and last of them (index into ``text``) for each
+    place; no matched words if more than ``most_missing`` must be missing.
+
+    Costs are tried in rising order. For each cost and distance from the diagonal
+    only the furthest alignment counts, and runs of equal words are passed in one
+    step, so the time grows with the differences, not with the template.
     """
-    n, width = len(start), 2 * band + 1
-    # Best alignment that ends in each cell of the band: score, matched words, first and last match.
-    row = np.zeros((4, width, n), dtype=np.int64)
-    row[2:] = -1
-    for i, word in enumerate(template):
-        new = np.empty_like(row)
-        for b in range(width):
-            at = start + i + b - band
-            same = (at >= low) & (at < high) & (text[np.clip(at, 0, len(text) - 1)] == word)
-            best = row[:, b].copy()
-            best[0] += np.where(same, 4, -1)
-            best[1] += same
-            best[2] = np.where(same & (best[2] < 0), at, best[2])
-            best[3] = np.where(same, at, best[3])
-            for other in ([row[:, b + 1]] if b + 1 < width else []) + ([new[:, b - 1]] if b else []):
-                best = np.where(other[0] - 1 > best[0], other - np.array([[1], [0], [0], [0]]), best)
-            new[:, b] = best
-        row = new
-    top = row[0].argmax(axis=0)
-    return row[1:, top, np.arange(n)]
+    n, width = len(template), 2 * band + 1
+    at = (start + np.arange(-band, band + 1)[:, None]) + np.arange(n)[:, None, None]
+    same = (at >= low) & (at < high) & (text[np.clip(at, 0, len(text) - 1)] == template[:, None, None])
+    # Words from each one on that the text does not hold anywhere near the diagonal: every alignment misses them.
+    lost = np.zeros((n + 1, len(start)), dtype=np.int64)
+    lost[:n] = np.cumsum(~same.any(axis=1)[::-1], axis=0)[::-1]
+    able = np.flatnonzero(lost[0] <= most_missing)
+    result = np.zeros((3, len(start)), dtype=np.int64)
+    same, lost, start, places = same[:, :, able], lost[:, able], start[able], len(able)
+    # For every word of the template, the next one that differs.
+    stop = np.full((n + 1, width, places), n, dtype=np.int64)
+    stop[:n] = np.where(same, n, np.arange(n)[:, None, None])
+    stop = np.minimum.accumulate(stop[::-1])[::-1]
+    distance, place = np.ogrid[:width, :places]
+    shift, scale = start + distance - band, n + 2
+
+    # An alignment: words of the template behind it and (as the lower part) how few are missing; first and last match.
+    none = np.full((3, width, places), -1, dtype=np.int64)
+    begun = none.copy()
+    begun[0] = scale - 1
+    waves, open_places = [begun], np.ones(places, dtype=bool)
+    for cost in range(6 * most_missing + width + 1 if places else 0):
+        best = waves[-1].copy() if cost == 0 else none.copy()
+        if cost:  # an extra word of the text
+            best[:, 1:] = waves[-1][:, :-1]
+        if cost >= 5:
+            before = waves[-5]
+            further = (before[0] >= 0) & (before[0] < n * scale)
+            changed = np.where(further, before[0] + scale - 1, -1)
+            for to, source in ((slice(None), slice(None)), (slice(None, -1), slice(1, None))):
+                better = changed[source] > best[0, to]
+                best[0, to] = np.where(better, changed[source], best[0, to])
+                best[1:, to] = np.where(better, before[1:, source], best[1:, to])
+        done, fewest = best[0] // scale, best[0] % scale
+        end = np.where(best[0] >= 0, stop[done, distance, place], done)
+        ran = end > done
+        best[1] = np.where(ran & (best[1] < 0), done + shift, best[1])
+        best[2] = np.where(ran, end - 1 + shift, best[2])
+        best[0] = np.where((best[0] >= 0) & (scale - 1 - fewest + lost[end, place] <= most_missing), end * scale + fewest, -1)
+        top = best[0].argmax(axis=0)
+        reached = open_places & (best[0].max(axis=0) >= n * scale)
+        if reached.any():
+            which = np.flatnonzero(reached)
+            code, first, last = best[:, top[which], which]
+            result[:, able[which]] = n - (scale - 1 - code % scale), first, last
+            open_places &= ~reached
+        waves = [*waves[-4:], best]
+        if not open_places.any() or max(wave[0].max() for wave in waves) < 0:
+            break
+    return result
 
 
 class NoticeIndex:
@@ -189,32 +228,53 @@ class NoticeIndex:
             return []
         text = np.searchsorted(words.first, word, side="right") - 1
         places = self._places(template, text, start)
-        for template in np.unique(places[0]):
+        # The largest match of each text so far: matched words, first and end word. Templates come in falling size.
+        largest = np.zeros((3, len(offsets) - 1), dtype=np.int64)
+        for template in sorted(np.unique(places[0]).tolist(), key=lambda t: -len(self.templates[t])):
             _, text, start = places[:, places[0] == template]
             able = self._can_match(template, values, start, words.first[text], words.first[text + 1])
+            able &= ~self._inside(template, start - words.first[text], *largest[:, text])
             text, start = text[able], start[able]
-            if not len(text):
-                continue
-            low, high = words.first[text], words.first[text + 1]
-            matched, begin, last = align(self.templates[template], values, start, low, high, int(self.band[template]))
-            good = matched >= self.min_coverage * len(self.templates[template])
-            rows = (text, np.full(len(text), template), begin - low, last + 1 - low, matched)
-            found += zip(*(column[good].tolist() for column in rows), strict=True)
+            size, band = len(self.templates[template]), self._reach(template)
+            most_missing = int((1 - self.min_coverage) * size + 1e-9)
+            together = max(ALIGNED_CELLS // (size * (2 * band + 1)), 1)
+            for i in range(0, len(text), together):
+                low, high = words.first[text[i : i + together]], words.first[text[i : i + together] + 1]
+                matched, begin, last = align(
+                    self.templates[template], values, start[i : i + together], low, high, band, most_missing
+                )
+                good = matched >= size - most_missing
+                rows = (text[i : i + together], np.full(len(low), template), begin - low, last + 1 - low, matched)
+                for match in zip(*(column[good].tolist() for column in rows), strict=True):
+                    found.append(match)
+                    if match[4] > largest[0, match[0]]:
+                        largest[:, match[0]] = match[4], match[2], match[3]
         return self._best(found)
 
+    def _inside(self, template: int, start: np.ndarray, matched: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Places that only reach words of a larger match than this and all smaller templates can give: that one counts."""
+        size, band = len(self.templates[template]), self._reach(template)
+        return (matched > size) & (start - band >= begin) & (start + size + band <= end)
+
+    def _reach(self, template: int) -> int:
+        """Words to either side of a place that its alignment may use: the band around every start that it stands for."""
+        return int(self.band[template] + self.band[template] // 2)
+
     def _places(self, template: np.ndarray, text: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The different places (template, text, start) with enough shared fingerprints inside the band."""
+        """Places (template, text, start) with enough shared fingerprints inside the band; one stands for all starts near it."""
         least, n_texts = start.min(), text.max() + 1
         width = start.max() - least + 2 * MOST_BAND + 1
         key = np.sort((template * n_texts + text) * width + start - least)
         band = self.band[key // width // n_texts]
         hits = np.searchsorted(key, key + band, side="right") - np.searchsorted(key, key - band)
         key = np.unique(key[hits >= self.least_hits[key // width // n_texts]])
-        return np.stack((key // width // n_texts, key // width % n_texts, key % width + least))
+        template, text, start = key // width // n_texts, key // width % n_texts, key % width
+        band = self.band[template]
+        return np.unique(np.stack((template, text, start // band * band + band // 2 + least)), axis=1)
 
     def _can_match(self, template: int, values: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray):
         """Places with enough of the template's words around them, in any order. Only these are worth aligning."""
-        size, band = len(self.templates[template]), self.band[template]
+        size, band = len(self.templates[template]), self._reach(template)
         begin = np.clip(start - band, low, high)
         length = np.clip(start + size + band, low, high) - begin
         known = np.concatenate(([0], np.cumsum(np.isin(values[ragged(begin, length)], self.templates[template]))))

@@ -1,6 +1,53 @@
 """License notices in texts made up for the tests."""
 
-from folio.llm.license_scan import HEADERS, NOTICES, find_notices, known_licenses
+import time
+
+import numpy as np
+import pytest
+
+from folio.llm.license_scan import HEADERS, NOTICES, NoticeIndex, align, find_notices, known_licenses
+
+
+def matched_words(template, text, start, band):
+    """Matched words of all best alignments near the diagonal, cell by cell: 4 a match, -1 a changed, missing or extra word."""
+    row = dict.fromkeys(range(-band, band + 1), (0, {0}))
+    for i, word in enumerate(template):
+        new = {}
+        for k in sorted(row):
+            at = start + i + k
+            same = 0 <= at < len(text) and text[at] == word
+            ways = [(row[k][0] + (4 if same else -1), {m + same for m in row[k][1]})]
+            ways += [(way[0] - 1, way[1]) for way in (row.get(k + 1), new.get(k - 1)) if way]
+            top = max(score for score, _ in ways)
+            new[k] = top, set().union(*(matched for score, matched in ways if score == top))
+        row = new
+    top = max(score for score, _ in row.values())
+    return set().union(*(matched for score, matched in row.values() if score == top))
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_alignments_are_as_good_as_the_best_of_all(seed):
+    random = np.random.default_rng(seed)
+    template = random.integers(0, 6, random.integers(4, 30))
+    text = np.delete(np.insert(template, random.integers(0, len(template), 3), 9), random.integers(0, len(template), 2))
+    text[random.integers(0, len(text), 2)] = 8
+    start, band, n = int(random.integers(-2, 4)), int(random.integers(1, 5)), len(template)
+    place = np.array([start]), np.array([0]), np.array([len(text)])
+    matched, first, last = align(template, text, *place, band, n)[:, 0]
+    assert matched in matched_words(template.tolist(), text.tolist(), start, band)
+    assert last - first + 1 >= matched and {text[first], text[last]} <= set(template.tolist())
+    assert align(template, text, *place, band, n - int(matched))[0, 0] == matched
+
+
+def test_every_full_text_is_found_quickly():
+    index = NoticeIndex(known_licenses())
+    for name, known in known_licenses().items():
+        for text in known:
+            data = f"Some words. {text} More.".encode()
+            started = time.process_time()
+            found = index.search(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
+            assert [(index.names[m[1]], m[2], m[4]) for m in found] == [(name, 2, len(index.templates[found[0][1]]))]
+            assert time.process_time() - started < 2
 
 
 def test_notices_are_found_with_their_spans(spark):
@@ -32,7 +79,7 @@ def test_one_changed_word_does_not_hide_a_short_notice(spark):
 
 
 def test_headers_and_full_texts_are_told_apart(spark):
-    texts = [(name, text) for name, known in known_licenses().items() for text in known if len(text) < 4000]
+    texts = [(name, text) for name, known in known_licenses().items() for text in known]
     gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General " \
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your " \
         "option) any later version."
