@@ -6,6 +6,9 @@ page that failed.  Extraction runs in ``mapInPandas`` over Arrow batches of
 file rows, so the parser is imported once per Python worker.  Output rows:
 ``path, page_in_file, text, error``; a failed page keeps its number with
 ``error`` set, an unreadable file gives one row with NULL ``page_in_file``.
+
+An extractor made of two steps (``PagedExtractor``) can deal the pages of one
+file to many tasks: cutting a file into pages is cheap, reading them is not.
 """
 
 from __future__ import annotations
@@ -13,27 +16,38 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 PAGE_SCHEMA = "path string, page_in_file int, text string, error string"
 
+PACKED = b"Z"
+
 Extractor = Callable[[bytes], list]
 
 
-def form_feed_pages(data: bytes) -> list[str | None]:
-    """Extractor for plain-text files whose pages are separated by form feeds.
+@dataclass(frozen=True)
+class PagedExtractor:
+    """``cut`` gives the bytes of each page of a file, ``read`` the text of one page; both give None for a failed page."""
+
+    cut: Callable[[bytes], list[bytes | None]]
+    read: Callable[[bytes], str | None]
+
+    def __call__(self, data: bytes) -> list[str | None]:
+        return [None if page is None else self.read(page) for page in self.cut(data)]
+
+
+def _utf8_page(page: bytes) -> str | None:
+    try:
+        return page.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
 
-    A page that is not valid UTF-8 fails on its own.
-    """
-    pages: list[str | None] = []
-    for chunk in data.split(b"\x0c"):
-        try:
-            pages.append(chunk.decode("utf-8"))
-        except UnicodeDecodeError:
-            pages.append(None)
-    return pages
+
+#: Extractor for plain-text files whose pages are separated by form feeds. A page that is not valid UTF-8 fails on its own.
+form_feed_pages = PagedExtractor(lambda data: data.split(b"\x0c"), _utf8_page)
 
 
 def pdf_pages(data: bytes) -> list[str | None]:
@@ -76,18 +90,25 @@ class _PlainPdf:
         end = re.compile(rb">>\s*(?:endobj|stream\r?\n)").search(self.data, self.offsets[number])
         return self.data[self.offsets[number] : end.start()], end.end()
 
-    def page_text(self, number: int) -> str | None:
-        """The text of a page, or None if it shows text in a way that is not read here."""
+    def page_content(self, number: int) -> bytes:
+        """The content stream of a page as it is stored, after one byte that tells whether it is packed."""
         head, start = self.follow(self.read(number)[0], b"Contents")
         content = self.data[start : start + int(re.search(rb"/Length\s+(\d+)", head)[1])]
-        if b"/FlateDecode" in head:
-            content = zlib.decompress(content)
-        # Text shown from arrays, hex strings or nested brackets, or by the quote operators.
-        rest = re.sub(rb"\(((?:[^\\()]|\\.)*+)\)(\s*Tj)?", lambda s: b" " if s[2] else b"()", content, flags=re.DOTALL)
-        if re.search(rb"[)>\]]\s*(?:T[jJ]\b|['\"])", rest):
-            return None
-        shown = re.finditer(rb"\(((?:[^\\()]|\\.)*+)\)\s*Tj|T\*", content, re.DOTALL)
-        return "".join("\n" if s[1] is None else _pdf_string(s[1]) for s in shown)
+        return (PACKED if b"/FlateDecode" in head else b" ") + content
+
+
+def _pdf_page_text(page: bytes) -> str | None:
+    """The text that a content stream shows, or None if it is damaged or shows text in a way that is not read here."""
+    try:
+        content = zlib.decompress(page[1:]) if page[:1] == PACKED else page[1:]
+    except zlib.error:
+        return None
+    # Text shown from arrays, hex strings or nested brackets, or by the quote operators.
+    rest = re.sub(rb"\(((?:[^\\()]|\\.)*+)\)(\s*Tj)?", lambda s: b" " if s[2] else b"()", content, flags=re.DOTALL)
+    if re.search(rb"[)>\]]\s*(?:T[jJ]\b|['\"])", rest):
+        return None
+    shown = re.finditer(rb"\(((?:[^\\()]|\\.)*+)\)\s*Tj|T\*", content, re.DOTALL)
+    return "".join("\n" if s[1] is None else _pdf_string(s[1]) for s in shown)
 
 
 def _pdf_string(raw: bytes) -> str:
@@ -101,24 +122,26 @@ def _pdf_string(raw: bytes) -> str:
     return re.sub(rb"\\([0-7]{1,3}|.)", resolve, raw, flags=re.DOTALL).decode("cp1252", "replace")
 
 
-def plain_pdf_pages(data: bytes) -> list[str | None]:
-    """Extractor for simple PDF files, without another package.
-
-    It reads files with plain objects and literal strings, as report writers make
-    them; plug in ``pdf_pages`` for others.  A page that cannot be read in full fails on its own.
-    """
+def _cut_pdf(data: bytes) -> list[bytes | None]:
     pdf = _PlainPdf(data)
     tree, _ = pdf.follow(pdf.follow(pdf.trailer, b"Root")[0], b"Pages")
-    out: list[str | None] = []
+    out: list[bytes | None] = []
     for kid in re.findall(rb"(\d+)\s+\d+\s+R", re.search(rb"/Kids\s*\[(.*?)\]", tree, re.DOTALL)[1]):
         try:
-            out.append(pdf.page_text(int(kid)))
-        except (zlib.error, TypeError, IndexError):  # damaged stream, missing entry, unknown object
+            out.append(pdf.page_content(int(kid)))
+        except (TypeError, IndexError):  # missing entry, unknown object
             out.append(None)
     return out
 
 
-def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+#: Extractor for simple PDF files, without another package. It reads files with plain objects and literal strings, as report
+#: writers make them; plug in ``pdf_pages`` for others. A page that cannot be read in full fails on its own.
+plain_pdf_pages = PagedExtractor(_cut_pdf, _pdf_page_text)
+
+
+def _file_pages(extractor: Callable[[bytes], list], column: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """What ``extractor`` gives for each page, in ``column``; a failed page or file has an error instead."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -128,25 +151,42 @@ def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]],
                 except Exception as exc:
                     rows.append((path, None, None, f"{type(exc).__name__}: {exc}"))
                     continue
-                for i, text in enumerate(pages, start=1):
-                    if text is None:
-                        rows.append((path, i, None, f"page {i}: could not be extracted"))
-                    else:
-                        rows.append((path, i, text, None))
-            out = pd.DataFrame(rows, columns=["path", "page_in_file", "text", "error"])
+                rows += [(path, i, page, _page_error(i, page)) for i, page in enumerate(pages, start=1)]
+            out = pd.DataFrame(rows, columns=["path", "page_in_file", column, "error"])
             out["page_in_file"] = out["page_in_file"].astype("Int32")
             yield out
 
     return run
 
 
-def extract_pages(files: DataFrame, extractor: Extractor = form_feed_pages) -> DataFrame:
+def _page_error(number: int, page: object) -> str | None:
+    return f"page {number}: could not be extracted" if page is None else None
+
+
+def _read_pages(read: Callable[[bytes], str | None]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [None if page is None else read(bytes(page)) for page in batch["page"]]
+            numbers = batch["page_in_file"].astype("Int32")
+            errors = [error or _page_error(number, text) for number, text, error in zip(numbers, texts, batch["error"])]
+            yield pd.DataFrame({"path": batch["path"], "page_in_file": numbers, "text": texts, "error": errors})
+
+    return run
+
+
+def extract_pages(files: DataFrame, extractor: Extractor = form_feed_pages, parts: int | None = None) -> DataFrame:
     """One row per page of each ``(path, content)`` row, numbered from 1.
 
-    Files are independent, so extraction scales with the number of files;
-    repartition a few large files before this step to spread the parsing.
+    Files are independent, so extraction scales with their number.  With
+    ``parts`` and a ``PagedExtractor``, files are only cut into pages first; the
+    pages are then dealt to so many tasks and read there, so that a single large
+    file keeps all of them busy.  That moves each file's bytes once.
     """
-    return files.select("path", "content").mapInPandas(_extract_batches(extractor), PAGE_SCHEMA)
+    rows = files.select("path", "content")
+    if parts is None or not isinstance(extractor, PagedExtractor):
+        return rows.mapInPandas(_file_pages(extractor, "text"), PAGE_SCHEMA)
+    cut = rows.mapInPandas(_file_pages(extractor.cut, "page"), "path string, page_in_file int, page binary, error string")
+    return cut.repartition(parts, "path", "page_in_file").mapInPandas(_read_pages(extractor.read), PAGE_SCHEMA)
 
 
 def split_errors(pages: DataFrame) -> tuple[DataFrame, DataFrame]:

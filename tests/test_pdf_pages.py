@@ -1,6 +1,10 @@
 """Text of simple PDF files, which the tests write themselves."""
 
 import zlib
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from folio.sources.pages import extract_pages, plain_pdf_pages
 
@@ -36,10 +40,21 @@ def test_pages_with_other_text_operators_fail():
     assert plain_pdf_pages(make_pdf([*pages, PLAIN])) == [None] * len(shown) + ["a (b) \\ é\nendobj >>"]
 
 
-def test_failures_stay_with_their_page_or_file(spark):
+def test_the_pages_of_one_file_are_read_by_many_tasks(spark):
+    pages = [(f"BT (page {i}) Tj ET".encode(), "") for i in range(200)]
+    files = spark.createDataFrame([("large.pdf", make_pdf(pages))], "path string, content binary")
+    rows = extract_pages(files, plain_pdf_pages, parts=8).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.page_in_file, r.text) for r in rows) == [(i + 1, f"page {i}") for i in range(200)]
+    shares = Counter(r.task for r in rows)
+    assert len(shares) == 8 and max(shares.values()) < 50
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_failures_stay_with_their_page_or_file(spark, parts):
     whole = make_pdf([PACKED, DAMAGED, PLAIN])
     files = {"ok.pdf": whole, "cut.pdf": whole[:-40], "empty.pdf": b"", "note.pdf": b"plain words"}
-    rows = extract_pages(spark.createDataFrame(list(files.items()), "path string, content binary"), plain_pdf_pages).collect()
+    rows = extract_pages(spark.createDataFrame(list(files.items()), "path string, content binary"), plain_pdf_pages, parts).collect()
+    assert [r.error for r in rows if r.page_in_file == 2] == ["page 2: could not be extracted"]
     got = {(r["path"], r["page_in_file"]): (r["text"], r["error"] is not None) for r in rows}
     assert len(rows) == len(got) and got == {
         ("ok.pdf", 1): ("dose 5 µg", False),
