@@ -13,6 +13,8 @@ lexemes with word positions:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,11 +96,14 @@ def is_stop_word(token: Column) -> Column:
 
 
 def stem(token: Column) -> Column:
-    """The lexeme of one non-stop token."""
+    """The lexeme of one non-stop token.
+
+    All rewrites start from one of four final letters, so other tokens skip them.
+    """
     out = token
     for pattern, repl in STEM_RULES:
         out = F.regexp_replace(out, pattern, repl)
-    return F.when(F.length(token) > 3, out).otherwise(token)
+    return F.when((F.length(token) > 3) & F.right(token, F.lit(1)).isin("s", "d", "g", "y"), out).otherwise(token)
 
 
 def _positioned(text: Column) -> Column:
@@ -131,31 +136,28 @@ def token_stream(df: DataFrame, text_col: str = "text", keep_empty: bool = False
     return out if keep_empty else out.where(F.col("lexeme").isNotNull())
 
 
-def text_vectors(df: DataFrame, id_col: str = "id", text_col: str = "text", out_col: str = "lexemes", partitioned: bool = False) -> DataFrame:
-    """``(id, out_col)``: each row's distinct lexemes, sorted by code point, with ascending positions.
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
 
-    The rows are hash-partitioned on ``id`` once (unless ``partitioned`` says
-    the caller already did); the per-(id, lexeme) and per-id aggregates both
-    reuse that partitioning, so the text is shuffled once and the token stream
-    never.  Ids must be unique.
+def text_vector(text: Column) -> Column:
+    """The distinct lexemes of ``text``, sorted by code point, with ascending positions; [] without any.
+
+    The sorted tokens are cut where the lexeme changes, so each row is finished
+    where it is read and no text is shuffled.
     """
-    base = df.select(id_col, text_col)
-    if not partitioned:
-        base = base.repartition(id_col)
-    toks = token_stream(base, text_col, keep_empty=True)
-    per_lexeme = toks.groupBy(id_col, "lexeme").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
-    entry = F.when(F.col("lexeme").isNotNull(), F.struct("lexeme", "positions"))
-    per_row = per_lexeme.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias(out_col))
-    return per_row.select(id_col, F.col(out_col).cast(LEXEME_TYPE).alias(out_col))
-
-
-def with_text_vector(df: DataFrame, text_col: str = "text", out_col: str = "text_vector", id_col: str = "id") -> DataFrame:
-    """``df`` plus ``out_col``, the lexemes of ``text_col`` with their positions (ids unique)."""
-    base = df.repartition(id_col)
-    vectors = text_vectors(base, id_col, text_col, "_tv", partitioned=True)
-    joined = base.join(vectors, id_col, "left")
-    empty = F.expr(f"cast(array() as {LEXEME_TYPE})")
-    return joined.withColumn(out_col, F.coalesce(F.col("_tv"), empty)).drop("_tv")
+
+    def cut(found: Column) -> Column:
+        places = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(found, i)["lexeme"] != F.get(found, i - 1)["lexeme"]))
+        return _bind(starts, lambda first: F.transform(first, lambda start, i: entry(found, start, F.get(first, i + 1))))
+
+    def entry(found: Column, start: Column, end: Column) -> Column:
+        run = F.slice(found, start + 1, F.coalesce(end, F.size(found)) - start)
+        return F.struct(F.get(found, start)["lexeme"].alias("lexeme"), F.transform(run, lambda p: p["pos"]).alias("positions"))
+
+    return _bind(F.array_sort(lexeme_positions(text)), cut).cast(LEXEME_TYPE)
 
 
 def lexemes(text: Column) -> Column:

@@ -82,8 +82,9 @@ def head_by_id(corpus: DataFrame, n: int = 5, preview_length: int = 100) -> Data
 def search_view(corpus: DataFrame) -> DataFrame:
     """The corpus without vectors, plus lexemes, length and a 100-character preview."""
     base = corpus.select("id", "text", "page_number", "source_file", "created_at", "updated_at")
-    return textfn.with_text_vector(base, "text", "text_vector").select(
+    return base.select(
         "*",
+        textfn.text_vector(F.col("text")).alias("text_vector"),
         F.length("text").alias("text_length"),
         textfn.text_preview(F.col("text"), 100).alias("text_preview"),
     )
@@ -91,4 +92,4 @@ def search_view(corpus: DataFrame) -> DataFrame:
 
 def text_vectors(corpus: DataFrame) -> DataFrame:
     """Each row's lexemes with their positions."""
-    return textfn.text_vectors(corpus, "id", "text", "lexemes")
+    return corpus.select("id", textfn.text_vector(F.col("text")).alias("lexemes"))

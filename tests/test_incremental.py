@@ -6,8 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from folio.functions import text as textfn
-from folio.operators import ranges, stats, table
+from folio.operators import browse, ranges, stats, table
 from folio.plans import refresh_jobs
 
 OLD, NOW = dt.datetime(2025, 1, 5), dt.datetime(2026, 7, 1)
@@ -62,10 +61,10 @@ def test_jobs_equal_full_runs(spark, sf001):
 
 def test_lexemes_follow_the_text(spark, scratch):
     source, changes = _corpus(spark), _changes(spark)
-    stored = textfn.with_text_vector(source.select("id", "text"), out_col="lexemes").select("id", "lexemes")
+    stored = browse.text_vectors(source)
     found = refresh_jobs.refresh_lexemes(spark, source, changes, stored, scratch)
     merged = table.merge_changes(source, changes, NOW).select("id", "text")
-    assert _rows(found.select("id", "lexemes")) == _rows(textfn.with_text_vector(merged, out_col="l").select("id", "l"))
+    assert _rows(found.select("id", "lexemes")) == _rows(browse.text_vectors(merged))
     assert {r.id for r in found.where("changed").collect()} == {7, 8}
     assert {r.id for r in spark.read.parquet(f"{scratch}/changed").collect()} == {7, 8}
 

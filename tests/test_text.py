@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import chunking
 from folio.functions import text as textfn
+from folio.operators import browse
 
 CLEAN_CASES = [
     (None, ""),
@@ -91,10 +92,14 @@ def test_chunk_size_guard():
 
 def test_text_vector_positions(spark):
     df = spark.createDataFrame(
-        [(1, "The infants were feeding, 2.5 mg/kg; the infant feeds."), (2, "the and of"), (3, "")],
+        [
+            (1, "The infants were feeding, 2.5 mg/kg; the infant feeds."), (2, "the and of"), (3, ""), (4, None),
+            (None, "Doses"), (5, "dose"), (5, "dose"),
+        ],
         "id bigint, text string",
     )
-    got = {r["id"]: [(x["lexeme"], list(x["positions"])) for x in r["lexemes"]] for r in textfn.text_vectors(df).collect()}
+    rows = browse.text_vectors(df).collect()
+    got = {r["id"]: [(x["lexeme"], list(x["positions"])) for x in r["lexemes"]] for r in rows}
     assert got[1] == [
         ("2", [5]),
         ("5", [6]),
@@ -103,7 +108,8 @@ def test_text_vector_positions(spark):
         ("kg", [8]),
         ("mg", [7]),
     ]
-    assert got[2] == [] and got[3] == []
+    assert got[2] == got[3] == got[4] == []
+    assert len(rows) == 7 and got[None] == got[5] == [("dose", [1])]
 
 
 @pytest.mark.parametrize(
