@@ -156,6 +156,16 @@ def test_batch_search_equals_single_searches(spark, corpus):
     }
 
 
+def test_keyword_requests_ignore_vectors_of_any_length(spark, corpus):
+    rows = [(1, "text", "fox", [1.0, 0.0]), (2, "text", "red fox", [])]
+    requests = spark.createDataFrame(rows, "request_id bigint, mode string, search_text string, query_embedding array<float>")
+    unset = {c: F.lit(None) for c in ("similarity_threshold", "max_results", "text_weight", "vector_weight")}
+    results, rejected = batch.batch_search(corpus, requests.withColumns(unset), dim=3)
+    got = [(r["request_id"], r["id"], round(r["score"], 6)) for r in results.orderBy("request_id", "rank").collect()]
+    assert got == [(n, *hit) for n, q in ((1, "fox"), (2, "red fox")) for hit in scores(search.text_search(corpus, q), "rank")]
+    assert rejected.count() == 0
+
+
 def test_common_words_do_not_pair_chunks_with_requests(spark):
     """Specs meet chunks through their rare terms, and hybrid ones also through all but the commonest."""
     present = spark.createDataFrame([(i, "common") for i in range(9)] + [(1, "rare"), (1, "mid"), (2, "mid")], "id long, lexeme string")
