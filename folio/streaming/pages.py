@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import ingest, stats
 from folio.operators.embed import HashingEncoder
-from folio.streaming.ledger import BatchLedger, pass_over, state_on_disk
+from folio.streaming.ledger import BatchLedger, arriving, pass_over, state_on_disk
 
 PAGE_SCHEMA = "path string, page_in_file int, text string, error string, extracted_at timestamp"
 CHUNK_SCHEMA = (
@@ -42,12 +42,12 @@ def start(
     listing: DataFrame,
     state_dir: str,
     encoder=None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Start the stream over the Parquet page files of ``source``; progress lives in ``state_dir``."""
     ledger = BatchLedger(spark, f"{state_dir}/tables")
-    stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = arriving(spark, PAGE_SCHEMA, source, files_per_trigger)
     run = _ingest_batch(ledger, manifest, listing, encoder or HashingEncoder())
     fresh = stats.page_row_key(stream).dropDuplicates(["_row_key"])
     writer = fresh.writeStream.foreachBatch(run).option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from folio.operators import batch, ingest, stats, table
 from folio.operators.embed import HashingEncoder
 from folio.streaming import changes, failures, pages, requests
+from folio.streaming.ledger import BatchLedger
 
 CORPUS_VALUES = ["id", "text", "page_number", "source_file", "embedding"]
 
@@ -120,6 +121,18 @@ def test_page_stream_matches_batch_ingest(spark, sf001, scratch):
     assert err_got == err_want
 
 
+def test_waiting_page_files_share_a_batch(spark, scratch):
+    landing, state, now = f"{scratch}/landing", f"{scratch}/state", dt.datetime(2025, 1, 1)
+    for n in range(4):
+        page = [("/a.pdf", n, f"Page {n} tells of foxes.", None, now)]
+        spark.createDataFrame(page, pages.PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    manifest = spark.createDataFrame([(1, "/a.pdf", 0)], "file_order int, path string, page_offset int")
+    listing = spark.createDataFrame([("/a.pdf", now, 9)], "path string, modification_time timestamp, length long")
+    pages.start(spark, landing, manifest, listing, state).awaitTermination()
+    assert sorted(r["page_number"] for r in pages.chunks(spark, state).collect()) == [0, 1, 2, 3]
+    assert len(BatchLedger(spark, f"{state}/tables").committed_folders("chunks")) == 1
+
+
 def test_request_stream_matches_batch(spark, sf001, scratch):
     corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
     reqs = spark.read.parquet(f"{sf001}/search_requests.parquet")
