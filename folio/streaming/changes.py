@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from folio.operators.table import CORPUS_COLUMNS, CORPUS_SCHEMA
 from folio.session import bytes_under
-from folio.streaming.ledger import BatchLedger, pass_over, state_on_disk
+from folio.streaming.ledger import BatchLedger, arriving, pass_over, state_on_disk
 
 CHANGE_SCHEMA = (
     "change_id bigint, id bigint, text string, page_number int, source_file string, embedding array<float>, "
@@ -63,7 +63,7 @@ def start(
     spark: SparkSession,
     source: str,
     state_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
     corpus: DataFrame | None = None,
     max_log_bytes: int | None = None,
@@ -72,7 +72,7 @@ def start(
 
     With ``corpus`` and ``max_log_bytes`` the log is compacted whenever it outgrows that size.
     """
-    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = arriving(spark, CHANGE_SCHEMA, source, files_per_trigger)
     run = _apply_batch(spark, state_dir, corpus, max_log_bytes)
     writer = stream.dropDuplicates(["change_id"]).writeStream.foreachBatch(run)
     writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint")

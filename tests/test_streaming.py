@@ -133,6 +133,22 @@ def test_waiting_page_files_share_a_batch(spark, scratch):
     assert len(BatchLedger(spark, f"{state}/tables").committed_folders("chunks")) == 1
 
 
+def _small_change_files(spark, landing, count=3):
+    now = dt.datetime(2025, 1, 1)
+    for n in range(1, count + 1):
+        change = [(n, 1, f"version {n}", 1, "a.pdf", [1.0], now, now)]
+        spark.createDataFrame(change, changes.CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    return spark.createDataFrame([(1, "old", 1, "a.pdf", [1.0], now, now)], table.CORPUS_SCHEMA)
+
+
+def test_waiting_change_files_share_a_batch(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    corpus = _small_change_files(spark, landing)
+    changes.start(spark, landing, state).awaitTermination()
+    assert [r["text"] for r in changes.current_corpus(spark, corpus, state).collect()] == ["version 3"]
+    assert len(BatchLedger(spark, f"{state}/tables").committed_folders("log")) == 1
+
+
 def test_request_stream_matches_batch(spark, sf001, scratch):
     corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
     reqs = spark.read.parquet(f"{sf001}/search_requests.parquet")
