@@ -149,6 +149,14 @@ def test_waiting_change_files_share_a_batch(spark, scratch):
     assert len(BatchLedger(spark, f"{state}/tables").committed_folders("log")) == 1
 
 
+def test_waiting_change_files_are_folded_once(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    corpus = _small_change_files(spark, landing)
+    changes.start(spark, landing, state, corpus=corpus, max_log_bytes=0).awaitTermination()
+    assert [r["text"] for r in changes.compact(spark, corpus, state).collect()] == ["version 3"]
+    assert len(BatchLedger(spark, f"{state}/snapshots").committed_folders("corpus")) == 1
+
+
 def test_request_stream_matches_batch(spark, sf001, scratch):
     corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
     reqs = spark.read.parquet(f"{sf001}/search_requests.parquet")
