@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import stats
-from folio.streaming.ledger import BatchLedger, pass_over, state_on_disk
+from folio.streaming.ledger import BatchLedger, arriving, pass_over, state_on_disk
 from folio.streaming.pages import PAGE_SCHEMA
 
 COUNTS = ("pages_ok", "pages_failed", "files_failed")
@@ -35,10 +35,10 @@ def _count_batch(ledger: BatchLedger):
     return run
 
 
-def start(spark: SparkSession, source: str, state_dir: str, files_per_trigger: int = 1, available_now: bool = True):
+def start(spark: SparkSession, source: str, state_dir: str, files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream over the Parquet page files of ``source``; progress lives in ``state_dir``."""
     ledger = BatchLedger(spark, f"{state_dir}/tables")
-    stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = arriving(spark, PAGE_SCHEMA, source, files_per_trigger)
     keyed = stats.page_row_key(stream).select("_row_key", "page_in_file", "error", "extracted_at")
     writer = keyed.dropDuplicates(["_row_key"]).writeStream.foreachBatch(_count_batch(ledger))
     writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint")

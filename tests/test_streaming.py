@@ -157,6 +157,16 @@ def test_waiting_change_files_are_folded_once(spark, scratch):
     assert len(BatchLedger(spark, f"{state}/snapshots").committed_folders("corpus")) == 1
 
 
+def test_waiting_page_files_are_counted_in_one_batch(spark, scratch):
+    landing, state, now = f"{scratch}/landing", f"{scratch}/state", dt.datetime(2025, 1, 1)
+    for n in range(3):
+        page = [("/a.pdf", n, "text", None, now)]
+        spark.createDataFrame(page, pages.PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    failures.start(spark, landing, state).awaitTermination()
+    assert [r["pages_ok"] for r in failures.daily_failures(spark, state).collect()] == [3]
+    assert len(BatchLedger(spark, f"{state}/tables").committed_folders("counts")) == 1
+
+
 def test_request_stream_matches_batch(spark, sf001, scratch):
     corpus = spark.read.parquet(f"{sf001}/corpus.parquet")
     reqs = spark.read.parquet(f"{sf001}/search_requests.parquet")
