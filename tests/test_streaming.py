@@ -176,3 +176,14 @@ def test_request_stream_matches_batch(spark, sf001, scratch):
     got = sorted(tuple(r) for r in requests.results(spark, state).collect())
     want = sorted(tuple(r) for r in batch.batch_search(corpus, reqs)[0].collect())
     assert got == want
+
+
+def test_request_stream_answers_keyword_requests_with_other_vectors(spark, scratch):
+    landing, state, now = f"{scratch}/landing", f"{scratch}/state", dt.datetime(2025, 1, 1)
+    corpus = spark.createDataFrame([(1, "red fox", 1, "a.pdf", [1.0, 0.0, 0.0], now, now)], table.CORPUS_SCHEMA)
+    for n in (1, 2):
+        request = [(n, "text", "fox", [1.0, 0.0], None, None, None, None, now)]
+        spark.createDataFrame(request, requests.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    requests.start(spark, landing, corpus, state, dim=3).awaitTermination()
+    assert sorted((r["request_id"], r["id"]) for r in requests.results(spark, state).collect()) == [(1, 1), (2, 1)]
+    assert len(BatchLedger(spark, f"{state}/tables").committed_folders("results")) == 1
