@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from folio.operators import search
+from folio.operators import search, similarity_join
 from folio.operators import vector_index as ivf
 from folio.operators.similarity_join import similar_pairs
 from folio.plans import index_jobs
@@ -126,3 +126,12 @@ def test_threshold_report(spark):
     assert [tuple(r) for r in none.collect()] == [(0.5, 0, 0, None, None)]
     lonely = index_jobs.similarity_threshold_report(corpus.limit(0), requests, (0.5,), 2)
     assert [tuple(r) for r in lonely.collect()] == [(0.5, 3, 3, 0.0, 0.0)]
+
+
+def test_similarity_join_bounds_the_copies_of_a_vector():
+    unit = np.random.default_rng(3).normal(size=(3000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    chosen = similarity_join._affordable(unit[:500], unit[500:1000], 0.2)
+    similarity, apart = unit[1000:] @ chosen.T, similarity_join._distances(chosen)
+    assert len(chosen) > 1
+    assert similarity_join._visits(similarity, apart, 0.2).sum(axis=1).mean() < 1.2 * similarity_join.MOST_COPIES
