@@ -135,3 +135,45 @@ def test_similarity_join_bounds_the_copies_of_a_vector():
     similarity, apart = unit[1000:] @ chosen.T, similarity_join._distances(chosen)
     assert len(chosen) > 1
     assert similarity_join._visits(similarity, apart, 0.2).sum(axis=1).mean() < 1.2 * similarity_join.MOST_COPIES
+
+
+def test_recall_report_of_random_vectors(spark):
+    draw = np.random.default_rng(3)
+    chunks, asked, centroids = draw.normal(size=(600, 32)), draw.normal(size=(9, 32)), draw.normal(size=(4, 32))
+    chunks[300:320] = chunks[0]
+    asked[0] = chunks[0]
+    chunks, asked, centroids = (m.astype(np.float32).astype(float) for m in (chunks, asked, centroids))
+    corpus = spark.createDataFrame(
+        [(i, "", v.tolist()) for i, v in enumerate(chunks)], "id long, text string, embedding array<float>"
+    ).repartition(3)
+    requests = spark.createDataFrame(
+        [(i, "vector", None, v.tolist(), 0.1, 3 + i, None, None) for i, v in enumerate(asked)],
+        "request_id long, mode string, search_text string, query_embedding array<float>, similarity_threshold double, "
+        "max_results int, text_weight double, vector_weight double",
+    )
+    lists = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(centroids)], "list_id int, centroid array<float>")
+
+    unit = [m / np.linalg.norm(m, axis=1, keepdims=True) for m in (chunks, asked, centroids)]
+    similar, own = np.round(unit[1] @ unit[0].T, 9), np.argmax(unit[0] @ unit[2].T, axis=1)
+    for probes in (1, 2):
+        probed = np.argsort(-(unit[1] @ unit[2].T), axis=1)[:, :probes]
+        best, found = {}, {}
+        for i, row in enumerate(similar):
+            order = [c for c in np.lexsort((np.arange(600), -row)) if row[c] >= 0.1]
+            best[i] = order[: 3 + i]
+            found[i] = [c for c in order if own[c] in probed[i]][: 3 + i]
+        answers = index_jobs.probed_answers(corpus, requests, lists, probes)
+        got = {i: [] for i in best}
+        for r in answers.orderBy("request_id", "rank").collect():
+            got[r["request_id"]].append(r["id"])
+        assert got == found
+        report = index_jobs.ivf_recall_report(corpus, requests, lists, probes).collect()
+        assert {r["request_id"]: (r["exact_n"], r["found_n"]) for r in report} == {
+            i: (len(best[i]), len(set(best[i]) & set(found[i]))) for i in best
+        }
+
+
+def test_probing_makes_no_row_for_each_pair(spark, sf001):
+    corpus, requests, lists = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("corpus", "search_requests", "ivf_centroids"))
+    plan = index_jobs.probed_answers(corpus, requests, lists, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
