@@ -26,7 +26,8 @@ MOST_LANES = 4096
 SHARE_BITS = 16
 FREQUENCY_BITS = 20
 PAIR_BITS = 18
-SURE = 3
+SURE_BITS = 2
+SURE = (1 << SURE_BITS) - 1
 U64, LOW = np.uint64, np.uint64(0xFFFFFFFF)
 WORD = U64(32)
 
@@ -36,11 +37,12 @@ class Model:
 
     def __init__(self, vocabulary: int, lanes: int):
         self.vocabulary = vocabulary
-        self.next = [np.zeros(1 << PAIR_BITS, dtype=np.int64), np.zeros(vocabulary, dtype=np.int64)]
-        self.trust = [np.zeros(1 << PAIR_BITS, dtype=np.int64), np.zeros(vocabulary, dtype=np.int64)]
+        # The id seen last in a context, times SURE + 1, plus the trust in it.
+        self.next = [np.zeros(1 << PAIR_BITS, dtype=np.int32), np.zeros(vocabulary, dtype=np.int32)]
         self.hits = np.ones((2, (SURE + 1) ** 2), dtype=np.int64)
         self.tries = np.full((SURE + 1) ** 2, 64, dtype=np.int64)
         self.counts = np.ones(vocabulary, dtype=np.int64)
+        self.uncounted: list[np.ndarray] = []
         self.seen, self.rebuild_at = 0, 0
         self.last = np.zeros((2, lanes), dtype=np.int64)
         self.symbols: np.ndarray | None = None
@@ -48,6 +50,9 @@ class Model:
 
     def _count_ids(self) -> None:
         """Turn the counts so far into code ranges; every id keeps a share."""
+        if self.uncounted:
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.vocabulary)
+            self.uncounted.clear()
         room = (1 << FREQUENCY_BITS) - self.vocabulary
         ends = np.cumsum(self.counts)
         self.ends = ends * room // ends[-1] + np.arange(1, self.vocabulary + 1)
@@ -58,31 +63,34 @@ class Model:
     def slots(self) -> np.ndarray:
         """The id of each point of the frequency range, for the decoder."""
         if self.symbols is None:
-            self.symbols = np.repeat(np.arange(self.vocabulary), self.ends - self.starts)
+            self.symbols = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.ends - self.starts)
         return self.symbols
 
     def predict(self) -> None:
         before, last = self.last
         self.at = [(before * 0x9E3779B1 + last * 0x85EBCA6B >> 7) & ((1 << PAIR_BITS) - 1), last]
-        self.guess = [table[at] for table, at in zip(self.next, self.at, strict=True)]
-        self.trusted = [table[at] for table, at in zip(self.trust, self.at, strict=True)]
-        self.kind = self.trusted[0] * (SURE + 1) + self.trusted[1]
+        found = [table.take(at) for table, at in zip(self.next, self.at, strict=True)]
+        self.guess = [x >> SURE_BITS for x in found]
+        self.trusted = [x & SURE for x in found]
+        self.kind = (self.trusted[0] << SURE_BITS) + self.trusted[1]
         share = (self.hits << SHARE_BITS) // (self.tries + 64)
-        self.first_end = share[0][self.kind] + 1
-        self.second_end = self.first_end + share[1][self.kind] + 1
+        first_end = share[0] + 1
+        self.first_end = first_end.take(self.kind)
+        self.second_end = (first_end + share[1] + 1).take(self.kind)
 
     def update(self, ids: np.ndarray) -> None:
         right = [guess == ids for guess in self.guess]
-        right_second = right[1] & ~right[0]
-        kinds = len(self.tries)
-        self.tries += np.bincount(self.kind, minlength=kinds)
-        self.hits[0] += np.bincount(self.kind[right[0]], minlength=kinds)
-        self.hits[1] += np.bincount(self.kind[right_second], minlength=kinds)
+        # For each kind: how often both were wrong, the first was right, only the second was.
+        outcome = np.where(right[0], 1, right[1] * np.int32(2))
+        came = np.bincount((self.kind << 2) + outcome, minlength=4 * len(self.tries)).reshape(-1, 4)
+        self.tries += came.sum(axis=1)
+        self.hits += came[:, 1:3].T
+        fresh = ids.astype(np.int32) << SURE_BITS
         for order in (0, 1):
-            at, trust = self.at[order], self.trusted[order]
-            self.next[order][at] = np.where(right[order] | (trust > 1), self.guess[order], ids)
-            self.trust[order][at] = np.where(right[order], np.minimum(trust + 1, SURE), trust >> 1)
-        self.counts += np.bincount(ids, minlength=self.vocabulary)
+            guess, trust = self.guess[order] << SURE_BITS, self.trusted[order]
+            doubted = np.where(trust > 1, guess, fresh) + (trust >> 1)
+            self.next[order][self.at[order]] = np.where(right[order], guess + np.minimum(trust + 1, SURE), doubted)
+        self.uncounted.append(ids)
         self.seen += len(ids)
         self.last = np.stack((self.last[1], ids))
         if self.seen >= self.rebuild_at:

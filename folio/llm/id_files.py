@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.id_coder import decode_block, encode_block
-from folio.llm.word_ids import WordIds
+from folio.llm.word_ids import ragged
 from folio.llm.words import text_pieces
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -29,11 +32,28 @@ BLOCKS = (
     "part int, block int, before bigint, n_ids bigint, "
     "doc_ids array<bigint>, lengths array<bigint>, payload binary"
 )
-PUNCTUATION = ".,;:!?"
-_loaded: dict[str, tuple[WordIds, int]] = {}
+PUNCTUATION = string.punctuation.replace("'", "")  # tokenizers part endings such as 's
+MARKS = re.escape(PUNCTUATION)
+RUN_BYTES = 1 << 24
+RUN_WORDS = 1 << 17
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+_loaded: dict[str, tuple[Encoder, int]] = {}
 
 
-def piece_encoder(tokenizer, most_pieces: int = 400_000) -> Callable[[str], list[int]]:
+def plain_letters(tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each European letter; empty if it does not part words from punctuation after them."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None or pieces("ab" + PUNCTUATION) != ["ab", PUNCTUATION]:
+        return {}
+    letters = {code: pieces(chr(code)) for code in range(ord("A"), 0x530) if chr(code).isalpha()}
+    return {code: made[0] for code, made in letters.items() if len(made) == 1}
+
+
+def piece_encoder(tokenizer, most_pieces: int = 20_000) -> Callable[[str], list[int]]:
     """Encode one word at a time, most of them by the tokenizer's merge model alone.
 
     Normalising and splitting take most of the library's time for a short word.
@@ -42,18 +62,13 @@ def piece_encoder(tokenizer, most_pieces: int = 400_000) -> Callable[[str], list
     all words of a tokenizer that splits letters otherwise, take the whole way.
     """
 
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
     def whole(word: str) -> list[int]:
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    if tokenizer.pre_tokenizer is None or pieces("ab" + PUNCTUATION) != ["ab", PUNCTUATION]:
+    letters = plain_letters(tokenizer)
+    if not letters:
         return whole
-    letters = {code: pieces(chr(code)) for code in range(ord("A"), 0x530) if chr(code).isalpha()}
-    letters = {code: made[0] for code, made in letters.items() if len(made) == 1}
-    simple = re.compile(f"([{''.join(map(chr, letters))}]+)([{PUNCTUATION}]*)").fullmatch
+    simple = re.compile(f"([{''.join(map(chr, letters))}]+)([{MARKS}]*)").fullmatch
     known: dict[str, list[int]] = {}
     model = tokenizer.model
 
@@ -74,8 +89,61 @@ def piece_encoder(tokenizer, most_pieces: int = 400_000) -> Callable[[str], list
     return encode
 
 
-def load_tokenizer(tokenizer_file: str) -> tuple[WordIds, int]:
-    """Ids of separate words and the size of the vocabulary, loaded once for each Python worker.
+def word_encoder(tokenizer, most_runs: int = 20_000) -> Encoder:
+    """Encode distinct words: all their ids in order, and the number of ids of each word.
+
+    Runs of European letters go to the tokenizer's merge model many at a time,
+    each different run once; the end-of-word mark of the last token parts them
+    again. Other words, and all words of a model without such a mark, are
+    encoded one by one. Nothing is kept from one call to the next but a few pieces.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    encode_word, letters = piece_encoder(tokenizer), plain_letters(tokenizer)
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+
+    def one_by_one(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [encode_word(word) for word in words]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.int32, count=lengths.sum()), lengths
+
+    if not letters or not mark:
+        return lambda words: one_by_one(words.to_pylist())
+    parts = f"^(?P<letters>[{''.join(map(chr, letters))}]+)(?P<marks>[{MARKS}]*)$"
+    is_last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    is_last[[code for token, code in tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+    merges = Tokenizer(tokenizer.model)
+    merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+
+    def together(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs.cast(pa.string())), " ")
+        text = joined[0].as_py().translate(letters)
+        ids = np.array(merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
+        ends = np.flatnonzero(is_last[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(runs) else one_by_one(runs.to_pylist())
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = pc.extract_regex(words, parts)
+        plain = found.is_valid().to_numpy(zero_copy_only=False)
+        found = found.drop_null()
+        heads, tails = found.field("letters").dictionary_encode(), found.field("marks").dictionary_encode()
+        runs = heads.dictionary
+        others = tails.dictionary.to_pylist() + words.filter(pa.array(~plain)).to_pylist() + [""]
+        coded = [together(runs.slice(at, most_runs)) for at in range(0, len(runs), most_runs)]
+        ids, lengths = map(np.concatenate, zip(*coded, one_by_one(others), strict=True))
+        # Every word is two runs: letters and punctuation, or the whole word and the empty run at the end.
+        pairs = np.full((len(words), 2), len(lengths) - 1)
+        pairs[plain, 0] = heads.indices.to_numpy()
+        pairs[plain, 1] = len(runs) + tails.indices.to_numpy()
+        pairs[~plain, 0] = len(runs) + len(tails.dictionary) + np.arange(len(words) - len(found))
+        sizes = lengths[pairs]
+        return ids[ragged((np.cumsum(lengths) - lengths)[pairs.ravel()], sizes.ravel())], sizes.sum(axis=1)
+
+    return encode
+
+
+def load_tokenizer(tokenizer_file: str) -> tuple[Encoder, int]:
+    """An encoder of distinct words and the size of the vocabulary, loaded once for each Python worker.
 
     The tokenizer must drop white space, so that words are encoded independently.
     """
@@ -87,15 +155,28 @@ def load_tokenizer(tokenizer_file: str) -> tuple[WordIds, int]:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in ("a b\n c", "a", "b", "c")]
         if ids[0] != ids[1] + ids[2] + ids[3]:
             raise ValueError("this tokenizer does not encode words independently")
+        _loaded[tokenizer_file] = word_encoder(tokenizer), tokenizer.get_vocab_size()
+    return _loaded[tokenizer_file]
 
-        encode_word = piece_encoder(tokenizer)
 
-        def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = [encode_word(w.decode()) for w in words]
-            return np.array([i for ids in found for i in ids], dtype=np.int32), np.array([len(ids) for ids in found])
+def encode_texts(texts: pa.Array, encode: Encoder) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Ids of whole texts, some texts at a time: first row, end row, their ids, and where each text ends in these.
 
-        _loaded[tokenizer_file] = WordIds(encode), tokenizer.get_vocab_size()
-    return _loaded[tokenizer_file]
+    Words are numbered over about ``RUN_BYTES`` of text, and each different one is encoded once.
+    """
+    for first, end, _, _ in text_pieces(texts, RUN_BYTES):
+        words = pc.ascii_split_whitespace(texts.slice(first, end - first).fill_null(""))
+        numbered = words.values.dictionary_encode()
+        word_ids, sizes = encode(numbered.dictionary)
+        starts, codes, ends = np.cumsum(sizes) - sizes, numbered.indices.to_numpy(), words.offsets.to_numpy()
+        row = 0
+        while row < end - first:
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + RUN_WORDS, side="right")) - 1)
+            here = codes[ends[row] : ends[stop]]
+            lengths = sizes[here]
+            text_ends = np.concatenate(([0], np.cumsum(lengths)))[ends[row + 1 : stop + 1] - ends[row]]
+            yield first + row, first + stop, word_ids[ragged(starts[here], lengths)], text_ends
+            row = stop
 
 
 def write_id_files(
@@ -110,7 +191,7 @@ def write_id_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, vocabulary = load_tokenizer(tokenizer_file)
+        encode_words, vocabulary = load_tokenizer(tokenizer_file)
         part = TaskContext.get().partitionId()
         block, before = 0, 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
@@ -128,11 +209,7 @@ def write_id_files(
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for first, end, data, offsets in text_pieces(batch.column(1)):
-                text = data.tobytes()
-                found = [text[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-                ids, per_word = words.lookup([w for text_words in found for w in text_words])
-                ends = np.concatenate(([0], np.cumsum(per_word)))[np.cumsum([len(f) for f in found])]
+            for first, end, ids, ends in encode_texts(batch.column(1), encode_words):
                 doc_ids = batch.column(0).slice(first, end - first).to_pylist()
                 held.append((doc_ids, np.diff(ends, prepend=0) + 1, np.insert(ids, ends, end_id)))
                 if sum(len(h[2]) for h in held) >= BLOCK_IDS:
@@ -149,9 +226,14 @@ def write_id_files(
     ordered.mapInArrow(encode, BLOCKS).write.option("compression", "none").parquet(path)
 
 
-def read_id_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read the texts of a file set: ``doc_id``, ``start`` (ids of all texts before it) and ``ids array<int>``.
+def read_id_files(
+    spark: SparkSession, path: str, summary: Callable[[pa.ListArray], pa.Array] | None = None, kind: str = "bigint",
+) -> DataFrame:
+    """Read the texts of a file set: ``doc_id``, ``start`` (ids of all texts before it), ``n_ids`` and ``ids array<int>``.
 
+    With ``summary``, a column ``summary`` of type ``kind`` takes the place of
+    the ids. The function gets the ids of many texts, in the process that
+    decoded them, so that neither they nor a second process take up memory.
     Fails if a block is damaged.
     """
 
@@ -165,16 +247,20 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                 )
                 parts = pa.array(np.full(len(ids), part.as_py(), dtype=np.int32))
                 starts = pa.array(ends[:-1] + before.as_py())
-                yield pa.RecordBatch.from_arrays([parts, doc_ids.values, starts, ids], ["part", "doc_id", "start", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [parts, doc_ids.values, starts, lengths.values, summary(ids) if summary else ids],
+                    ["part", "doc_id", "start", "n_ids", result],
+                )
 
+    result, kind = ("summary", kind) if summary else ("ids", "array<int>")
     blocks = spark.read.schema(BLOCKS).parquet(path)
     texts = blocks.select("part", "before", "doc_ids", "lengths", "payload").mapInArrow(
-        decode, "part int, doc_id bigint, start bigint, ids array<int>"
+        decode, f"part int, doc_id bigint, start bigint, n_ids bigint, {result} {kind}"
     )
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("offset"))
     # One row for each task that wrote the files, so the broadcast side stays small at any data size.
     return texts.join(F.broadcast(offsets), "part").select(
-        "doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids"
+        "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_ids", result
     )

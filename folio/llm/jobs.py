@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -128,20 +128,15 @@ def id_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ids_crc32 of the ids as little-endian unsigned 32-bit integers.
     """
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(2)
-            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), ids.value_lengths().cast(pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
+    def checksums(texts: pa.ListArray) -> pa.Array:
+        ids, ends = texts.values.to_numpy().astype("<u4"), texts.offsets.to_numpy().tolist()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(ends)], pa.int64())
 
     path = run_dir(spark, "token-ids")
     documents = read_table(spark, data_dir, "documents")
     id_files.write_id_files(documents, path, tokenizer_path(id_files.TOKENIZER_FILE))
-    return id_files.read_id_files(spark, path).mapInArrow(
-        checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return id_files.read_id_files(spark, path, checksums).select(
+        "doc_id", "start", F.col("n_ids").alias("n_tokens"), F.col("summary").alias("ids_crc32")
     )
 
 

@@ -1,13 +1,23 @@
 """Token-id files: exact round trips and damaged blocks."""
 
 import os
+import string
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from folio.llm.id_coder import decode_block, encode_block
-from folio.llm.id_files import TOKENIZER_FILE, piece_encoder, read_id_files, write_id_files
+from folio.llm.id_files import (
+    TOKENIZER_FILE,
+    encode_texts,
+    load_tokenizer,
+    piece_encoder,
+    read_id_files,
+    write_id_files,
+)
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
 
@@ -60,3 +70,45 @@ def test_files_hold_all_texts_in_order(spark, scratch, sf001):
 def test_empty_table(spark, scratch):
     write_id_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/ids", TOKENIZER)
     assert read_id_files(spark, f"{scratch}/ids").collect() == []
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no word tokenizer")
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_texts_get_the_ids_of_the_whole_way(kind):
+    marks = [f"Ab{a}{b} é{b}c{a}" for a in string.punctuation for b in string.punctuation]
+    odd = [None, "", " \n", "ΟΔΟΣ, x\x0by\x1cz \u3000q\x85r ...", "we'll* a=\u0338 b.\u0338 c</w> <|endoftext|>", "한국어. 12, Ñ***"]
+    texts, tokenizer = pa.array(odd + marks + odd, kind), Tokenizer.from_file(TOKENIZER)
+    found = []
+    for first, end, ids, ends in encode_texts(texts, load_tokenizer(TOKENIZER)[0]):
+        assert first == len(found)
+        found += [part.tolist() for part in np.split(ids, ends)[:-1]]
+        assert end == len(found)
+    assert found == [tokenizer.encode(x.as_py() or "", add_special_tokens=False).ids for x in texts]
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no word tokenizer")
+def test_words_take_no_memory_once_their_texts_are_encoded():
+    encode, _ = load_tokenizer(TOKENIZER)
+    tracemalloc.start()
+    try:
+        for seed in range(3):
+            letters = np.random.default_rng(seed).integers(97, 123, (50_000, 9)).astype(np.uint8)
+            letters[:, 8] = 32
+            text = letters.tobytes().decode()  # made-up words, nearly all of them different
+            encoded = sum(len(ids) for _, _, ids, _ in encode_texts(pa.array([text]), encode))
+            assert encoded > 100_000
+        assert tracemalloc.get_traced_memory()[0] < 4_000_000
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no word tokenizer")
+def test_summaries_need_no_second_python_step(spark, scratch):
+    rows = spark.createDataFrame([(1, "a b"), (2, None), (3, "b, c")], "doc_id long, text string")
+    write_id_files(rows, f"{scratch}/ids", TOKENIZER)
+    ids = {r.doc_id: r.ids for r in read_id_files(spark, f"{scratch}/ids").collect()}
+    largest = read_id_files(
+        spark, f"{scratch}/ids", lambda texts: pa.array([max(x.as_py()) for x in texts], pa.int64())
+    )
+    assert {r.doc_id: (r.n_ids, r.summary) for r in largest.collect()} == {d: (len(x), max(x)) for d, x in ids.items()}
+    assert largest._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
